@@ -69,6 +69,14 @@ def parse_messages(records: DataFrame, value: str = "value", keep: Iterable[str]
     )
 
 
+def lenient_parse_failed(value: Column) -> Column:
+    """True when a payload cannot be read at all against the message schema:
+    null, empty, not a JSON object, truncated, or a numeric field holding a
+    non-number. Such a record archives as 17 nulls."""
+    m = F.from_json(value, _LENIENT_SCHEMA, _LENIENT_OPTIONS)
+    return m.isNull() | m.getField(_CORRUPT).isNotNull()
+
+
 def _field_kind(dtype: T.DataType) -> str:
     if isinstance(dtype, T.IntegerType):
         return "integer"
