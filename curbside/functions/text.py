@@ -54,7 +54,8 @@ def plain_number_text(x: Column) -> Column:
     exponent = F.substring_index(s, "E", -1).cast("int")
     negative = mantissa.startswith("-")
     unsigned = F.regexp_replace(mantissa, "^-", "")
-    digits = F.regexp_replace(unsigned, r"\.", "")
+    # Mantissa digits without the point; trailing zeros (as in "1.0E-4") carry nothing.
+    digits = F.regexp_replace(F.regexp_replace(unsigned, r"\.", ""), "0+$", "")
     point = F.instr(unsigned, ".") - 1 + exponent
     n = F.length(digits)
     body = (
