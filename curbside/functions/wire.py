@@ -60,8 +60,12 @@ def parse_messages(records: DataFrame, value: str = "value", keep: Iterable[str]
     flagged corrupt. ``keep`` names input columns to carry along.
     """
     keep = list(keep)
+    # Parsed behind a one-element explode, an optimizer barrier: a filter on a
+    # parsed field is not pushed below it with the parse inlined, so every
+    # payload is parsed once.
     parsed = records.select(
-        *_keep(keep), F.from_json(F.col(value), _LENIENT_SCHEMA, _LENIENT_OPTIONS).alias("_m")
+        *_keep(keep),
+        F.explode(F.array(F.from_json(F.col(value), _LENIENT_SCHEMA, _LENIENT_OPTIONS))).alias("_m"),
     )
     readable = F.col(f"_m.{_CORRUPT}").isNull()
     return parsed.select(
@@ -148,8 +152,14 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
         .when(~is_object, F.lit("not a JSON object"))
         .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit("")))
     )
+    # The one-element explode is an optimizer barrier: filters on ``error``
+    # (or on fields derived from it) are evaluated above it instead of being
+    # pushed down with the whole check inlined, so each payload is parsed and
+    # checked once per row.
     checked = staged.select(
-        *_keep(keep), *[c for c in staged.columns if c.startswith("_x_")], error.alias("error")
+        *_keep(keep),
+        *[c for c in staged.columns if c.startswith("_x_")],
+        F.explode(F.array(error)).alias("error"),
     )
     ok = F.col("error").isNull()
     return checked.select(

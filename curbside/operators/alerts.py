@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbside.functions.text import plain_number_text
 from curbside.functions.wire import decode_messages
 from curbside.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
+from curbside.session import ship_package
 
 # Audit line texts printed by the router and the notifier for each message;
 # {id}, {lat}, {long} and {code} are the decoded values.
@@ -164,4 +165,5 @@ def send_notifications(notifications: DataFrame, sender) -> DataFrame:
                     error.append(None)
             yield batch.assign(status=status, error=error)[OUTBOX_COLUMNS]
 
+    ship_package(notifications.sparkSession)
     return notifications.select(*OUTBOX_COLUMNS[:6]).mapInPandas(deliver, OUTBOX_SCHEMA)

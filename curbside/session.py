@@ -8,8 +8,10 @@ intermediate tables, under the folder the cluster names in
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,29 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/curbside/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Only the notifier runs Python on executors. The package is zipped once
+    per application and handed to ``SparkContext.addPyFile``, which copies
+    it to every executor, including ones that join later.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="curbside-pyfiles-")
+    archive = os.path.join(folder, "curbside.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for current, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(current, name)
+                    bundle.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
