@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 from curbside.functions.text import parse_event_time
 from curbside.operators.messages import is_alert, is_ticketable, is_violation
 
-# Sections of the archive report, in report order.
-REPORT_SECTIONS = ["messages", "alerts", "top_states", "top_drone"]
-
-
 def count_messages(messages: DataFrame) -> DataFrame:
     """One row: every message, all-null and repeated rows included."""
     return messages.agg(F.count(F.lit(1)).alias("n_messages"))
@@ -177,21 +173,18 @@ def rank_report(counts: DataFrame, k_states: int = 10, k_drones: int = 1) -> Dat
     states and drones are ranked by n descending, then key ascending with
     nulls last.
     """
-    spark = counts.sparkSession
     n_desc = F.col("n").desc()
-    totals = _first_of_section(counts, "messages", [], 1).unionByName(
-        _first_of_section(counts, "alerts", [], 1)
-    )
-    zero = spark.createDataFrame(
-        [("messages", 0), ("alerts", 0)], "section string, n long"
-    )
-    # Both totals always appear: a zero row is added and the larger count kept.
-    totals = (
-        totals.select("section", "n")
-        .unionByName(zero)
-        .groupBy("section")
-        .agg(F.max("n").alias("n"))
-        .select("section", F.lit(1).alias("rank"), F.lit("").alias("item"), "n")
+    # Both totals from one global aggregate over the shared counts: it always
+    # yields a row (0 when a section is absent) and adds no shuffle.
+    def total(section: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("section") == section, F.col("n"))), F.lit(0)).cast("long")
+
+    totals = counts.agg(
+        F.array(
+            *[F.struct(F.lit(s).alias("section"), total(s).alias("n")) for s in ("messages", "alerts")]
+        ).alias("_totals")
+    ).select(F.inline("_totals")).select(
+        "section", F.lit(1).alias("rank"), F.lit("").alias("item"), "n"
     )
     state_order = [n_desc, F.col("state").asc_nulls_last()]
     states = _first_of_section(counts, "top_states", state_order, k_states).select(
