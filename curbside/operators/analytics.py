@@ -88,6 +88,43 @@ def distinct_plates_by_state(messages: DataFrame, relative_error: float = 0.01)
     )
 
 
+def drone_last_seen(messages: DataFrame) -> DataFrame:
+    """Per live drone, its latest valid message time and the state it reported then.
+
+    ``battery``, ``lat`` and ``long`` come from the latest message (ties go
+    to the lowest battery, the cautious reading), with the number of
+    messages and of ticketable violations seen. History (drone -1), rows
+    without a drone and rows without a valid time are left out. One partial
+    aggregate per task and drone keeps a hot drone cheap.
+    """
+    ts = parse_event_time(F.col("timestamp"))
+    live = messages.where(F.col("drone_id").isNotNull() & (F.col("drone_id") != -1)).select(
+        "drone_id",
+        ts.alias("_ts"),
+        is_ticketable().alias("_ticketable"),
+        F.struct(
+            ts.alias("ts"),
+            (-F.col("battery")).alias("neg_battery"),
+            F.col("lat").alias("lat"),
+            F.col("long").alias("long"),
+        ).alias("_last"),
+    ).where(F.col("_ts").isNotNull())
+    grouped = live.groupBy("drone_id").agg(
+        F.max("_last").alias("_last"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if("_ticketable").cast("long").alias("n_violations"),
+    )
+    return grouped.select(
+        "drone_id",
+        F.col("_last.ts").alias("last_seen"),
+        (-F.col("_last.neg_battery")).alias("battery"),
+        F.col("_last.lat").alias("lat"),
+        F.col("_last.long").alias("long"),
+        "n_messages",
+        "n_violations",
+    )
+
+
 def top_k(counts: DataFrame, key: str, n: str, k: int) -> DataFrame:
     """The k largest groups by ``n``; ties by key ascending, nulls last.
 

@@ -243,3 +243,8 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_camel_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived messages as camel-case JSON in constructor order, unmasked."""
     return ops.export_camel_json(load_messages(spark, data_dir))
+
+
+def drone_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live drone: latest message time, battery and position then, message and violation counts."""
+    return analytics.drone_last_seen(load_messages(spark, data_dir))
