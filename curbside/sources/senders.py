@@ -25,11 +25,14 @@ def build_email(notification: dict) -> EmailMessage:
     return mail
 
 
+_IDENTITY_FIELDS = ("drone_id", "from_addr", "to_addr", "subject", "text", "html")
+
+
 class SpoolSender:
     """Delivers by dropping each message as an ``.eml`` file into a pickup folder.
 
     Many mail transfer agents collect such a folder. The file name is a hash
-    of the message, so a retried task rewrites the same file instead of
+    of the notification, so a retried task rewrites the same file instead of
     queueing a second copy. The folder must be reachable from the executors.
     """
 
@@ -38,7 +41,10 @@ class SpoolSender:
 
     def send(self, notification: dict) -> None:
         mail = build_email(notification).as_bytes()
-        name = hashlib.sha256(mail).hexdigest()[:32]
+        # Named after the notification's content (the MIME boundary is random),
+        # so identical notifications, such as a replayed batch, share one file.
+        identity = "\x1f".join(str(notification.get(k)) for k in _IDENTITY_FIELDS)
+        name = hashlib.sha256(identity.encode("utf-8")).hexdigest()[:32]
         os.makedirs(self.folder, exist_ok=True)
         target = os.path.join(self.folder, f"{name}.eml")
         partial = f"{target}.part-{os.getpid()}"
