@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from curbside.operators import alerts, feeds
 from curbside.plans import feed_audit
+from tests.conftest import assert_same_bag
 
 
 def _feed(spark, folder):
@@ -110,3 +113,27 @@ def test_format_event_time_truncates(spark, odd_dir):
     got = {(r.partition, r.offset, r.event_time) for r in feed_audit.format_event_time(spark, odd_dir).collect()}
     want = {(int(p), int(o), t.strftime("%Y/%m/%d %H:%M:%S")) for p, o, t in zip(pdf.partition, pdf.offset, pdf.ingest_ts)}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (feed_audit.feed_decode_summary, feed_audit.FEED_DECODE_SUMMARY_SQL),
+        (feed_audit.message_log, feed_audit.MESSAGE_LOG_SQL),
+        (feed_audit.alert_log, feed_audit.ALERT_LOG_SQL),
+        (feed_audit.redelivered_records, feed_audit.REDELIVERED_RECORDS_SQL),
+        (feed_audit.exactly_once_feed, feed_audit.EXACTLY_ONCE_FEED_SQL),
+        (feed_audit.format_event_time, feed_audit.FORMAT_EVENT_TIME_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_sql(spark, request, job, sql, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_bag(job(spark, path), sql, path)
+
+
+def test_router_matches_sql(spark, odd_dir):
+    from curbside.plans import streams
+
+    assert_same_bag(streams.route_alerts(spark, odd_dir), feed_audit.ROUTE_ALERTS_SQL, odd_dir)
