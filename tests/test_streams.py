@@ -138,3 +138,19 @@ def test_republish_keys_by_drone(spark, small_dir):
     )
     assert bad_keys.count() == 0
     assert read_batch(spark, Topic.files("x", small_dir, file_name="drone_feed.parquet")).count() > 0
+
+
+def test_running_counts_compact(spark, odd_dir, tmp_path):
+    feed = _feed(spark, odd_dir)
+    feed.write.option("maxRecordsPerFile", "400").parquet(str(tmp_path / "topic"))
+    topic = Topic.files("DroneStream", str(tmp_path / "topic"), records_per_file=400)
+    changes = str(tmp_path / "changes")
+    query = report_streams.streaming_state_counts(
+        read_stream(spark, topic, max_records_per_batch=400), changes, str(tmp_path / "ckpt"), compact_every=3
+    )
+    query.awaitTermination()
+    import os
+
+    assert len([d for d in os.listdir(f"{changes}/snapshots") if d.startswith("upto=")]) >= 2
+    got = report_streams.current_state_counts(spark, changes)
+    assert _bag(got) == _bag(analytics.violations_by_state(parse_messages(feed)))
