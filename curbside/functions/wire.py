@@ -64,9 +64,8 @@ def parse_messages(records: DataFrame, value: str = "value", keep: Iterable[str]
     # parsed field is not pushed below it with the parse inlined, so every
     # payload is parsed once.
     parsed = records.select(
-        *_keep(keep),
-        F.explode(F.array(F.from_json(F.col(value), _LENIENT_SCHEMA, _LENIENT_OPTIONS))).alias("_m"),
-    )
+        *_keep(keep), F.from_json(F.col(value), _LENIENT_SCHEMA, _LENIENT_OPTIONS).alias("_parsed")
+    ).select(*_keep(keep), F.explode(F.array("_parsed")).alias("_m"))
     readable = F.col(f"_m.{_CORRUPT}").isNull()
     return parsed.select(
         *_keep(keep), *[F.when(readable, F.col(f"_m.{name}")).alias(name) for name in MESSAGE_COLUMNS]
@@ -152,15 +151,14 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
         .when(~is_object, F.lit("not a JSON object"))
         .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit("")))
     )
+    picked = [c for c in staged.columns if c.startswith("_x_")]
+    checked = staged.select(*_keep(keep), *picked, error.alias("_error"))
     # The one-element explode is an optimizer barrier: filters on ``error``
     # (or on fields derived from it) are evaluated above it instead of being
     # pushed down with the whole check inlined, so each payload is parsed and
-    # checked once per row.
-    checked = staged.select(
-        *_keep(keep),
-        *[c for c in staged.columns if c.startswith("_x_")],
-        F.explode(F.array(error)).alias("error"),
-    )
+    # checked once per row. The check itself stays in the projection below,
+    # where it is compiled with shared subexpressions.
+    checked = checked.select(*_keep(keep), *picked, F.explode(F.array("_error")).alias("error"))
     ok = F.col("error").isNull()
     return checked.select(
         *_keep(keep),
