@@ -16,7 +16,8 @@ from curbside.operators.messages import drone_key, encode_messages
 from curbside.plans.tables import load_messages
 from curbside.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
 from curbside.session import new_run_dir
-from curbside.sources.archive import path_exists, read_parquet_or_empty, scan_archive
+from curbside.sources.archive import read_parquet_or_empty, scan_archive
+from curbside.sources.files import ensure_folder, path_exists
 from curbside.sources.senders import SpoolSender
 from curbside.sources.topics import Topic, publish, read_batch, read_stream
 from curbside.streaming import alerts as alert_streams
@@ -115,12 +116,6 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_outbox(spark, f"{run}/outbox")
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
-
-
 def run_all_streams(spark: SparkSession, data_dir: str, trigger_seconds: int = 1) -> DataFrame:
     """Run archive, router and notifier together until the message topic is
     drained; returns the notification outbox."""
@@ -138,7 +133,7 @@ def run_all_streams(spark: SparkSession, data_dir: str, trigger_seconds: int = 1
         trigger_seconds=trigger_seconds,
         quarantine=f"{run}/quarantine",
     )
-    _ensure_folder(spark, config.alert_topic.path)
+    ensure_folder(spark, config.alert_topic.path)
     queries = run_pipeline(spark, config)
     try:
         for query in queries:
