@@ -74,10 +74,15 @@ def filter_ticketable(messages: DataFrame) -> DataFrame:
 
 
 def encode_messages(messages: DataFrame, key: Column | None = None) -> DataFrame:
-    """Topic records ``(key, value)``: heartbeats masked, 17 fields as wire JSON."""
-    masked = mask_vehicle_fields(messages.select(*MESSAGE_COLUMNS, *([key.alias("_key")] if key is not None else [])))
-    key_col = F.col("_key") if key is not None else F.lit(None).cast("string")
-    return masked.select(key_col.cast("string").alias("key"), wire_json().alias("value"))
+    """Topic records ``(key, value)``: heartbeats masked, 17 fields as wire JSON.
+
+    ``key`` is a column over the message (for example ``drone_key()``); by
+    default records carry no key.
+    """
+    keyed = messages.select(
+        (key if key is not None else F.lit(None)).cast("string").alias("_key"), *MESSAGE_COLUMNS
+    )
+    return mask_vehicle_fields(keyed).select(F.col("_key").alias("key"), wire_json().alias("value"))
 
 
 def drone_key() -> Column:
