@@ -43,6 +43,8 @@ _LENIENT_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+_DOUBLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MESSAGE_FIELDS if isinstance(t, T.DoubleType)])
+
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -102,7 +104,12 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     keep = list(keep)
     payload = F.col(value)
     staged = records.select(
-        *_keep(keep), payload.alias("_value"), F.expr(f"try_parse_json(`{value}`)").alias("_p")
+        *_keep(keep),
+        payload.alias("_value"),
+        F.expr(f"try_parse_json(`{value}`)").alias("_p"),
+        # Double fields have one spelling; their values come from Jackson,
+        # which rounds correctly and keeps the sign of zero.
+        F.from_json(payload, _DOUBLE_SCHEMA, _LENIENT_OPTIONS).alias("_d"),
     )
 
     # One VARIANT per field: the wire spelling if the key is present at all
@@ -113,7 +120,7 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
         if name in ALTERNATE_SPELLINGS:
             lookups.append(F.expr(f"variant_get(_p, '$.{ALTERNATE_SPELLINGS[name]}')"))
         picks.append(F.coalesce(*lookups).alias(f"_x_{name}"))
-    staged = staged.select(*_keep(keep), "_value", "_p", *picks)
+    staged = staged.select(*_keep(keep), "_value", "_p", "_d", *picks)
 
     problems = []
     values = []
@@ -127,9 +134,7 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
             right_type = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
                 "DECIMAL"
             )
-            # Through the exact decimal text, so the double is the correctly
-            # rounded value of the JSON number.
-            decoded = F.expr(f"variant_get(`_x_{name}`, '$', 'string')").cast("double")
+            decoded = F.col(f"_d.{name}")
         else:
             right_type = kind == F.lit("STRING")
             decoded = F.expr(f"variant_get(`_x_{name}`, '$', 'string')")
@@ -151,7 +156,7 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
         .when(~is_object, F.lit("not a JSON object"))
         .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit("")))
     )
-    picked = [c for c in staged.columns if c.startswith("_x_")]
+    picked = [c for c in staged.columns if c.startswith("_x_")] + ["_d"]
     checked = staged.select(*_keep(keep), *picked, error.alias("_error"))
     # The one-element explode is an optimizer barrier: filters on ``error``
     # (or on fields derived from it) are evaluated above it instead of being
