@@ -46,14 +46,20 @@ def deliver_alerts(
     decoded = decode_messages(alert_records, keep=["topic", "partition", "offset", "key", "value"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("error").isNull())
-        notes = render_notifications(good, from_addr, to_addr, map_url)
-        send_notifications(notes, sender).write.mode("overwrite").parquet(f"{outbox}/batch_id={batch_id}")
-        if quarantine:
-            bad = batch.where(F.col("error").isNotNull()).select(
-                "topic", "partition", "offset", "key", "value", "error"
-            )
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        # Two writes read the batch; keep it so the records are read and
+        # decoded once (lost blocks are recomputed from the batch's offsets).
+        batch.persist()
+        try:
+            good = batch.where(F.col("error").isNull())
+            notes = render_notifications(good, from_addr, to_addr, map_url)
+            send_notifications(notes, sender).write.mode("overwrite").parquet(f"{outbox}/batch_id={batch_id}")
+            if quarantine:
+                bad = batch.where(F.col("error").isNotNull()).select(
+                    "topic", "partition", "offset", "key", "value", "error"
+                )
+                bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = (
         decoded.writeStream.foreachBatch(write_batch)

@@ -154,3 +154,27 @@ def test_running_counts_compact(spark, odd_dir, tmp_path):
     assert len([d for d in os.listdir(f"{changes}/snapshots") if d.startswith("upto=")]) >= 2
     got = report_streams.current_state_counts(spark, changes)
     assert _bag(got) == _bag(analytics.violations_by_state(parse_messages(feed)))
+
+
+def test_streaming_exactly_once(spark, odd_dir, tmp_path):
+    from curbside.operators.feeds import exactly_once
+
+    feed = _feed(spark, odd_dir)
+    stream = exactly_once(read_stream(spark, Topic.files("DroneStream", odd_dir, file_name="drone_feed.parquet")), "5 days")
+    query = (
+        stream.drop("headers").writeStream.format("parquet").option("path", str(tmp_path / "once"))
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "once"))
+    assert _bag(got.select(*RECORD_COLUMNS)) == _bag(feed.select(*RECORD_COLUMNS).distinct())
+
+
+def test_window_counts_with_tolerance(spark, odd_dir, tmp_path):
+    changes = str(tmp_path / "changes")
+    topic = Topic.files("DroneStream", odd_dir, file_name="drone_feed.parquet")
+    report_streams.streaming_window_counts(
+        read_stream(spark, topic), changes, str(tmp_path / "ckpt"), late_tolerance="30 days"
+    ).awaitTermination()
+    got = report_streams.current_window_counts(spark, changes)
+    assert _bag(got) == _bag(report_streams.windowed_violations(parse_messages(_feed(spark, odd_dir))))
