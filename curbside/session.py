@@ -43,13 +43,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _configured_root(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    return spark.sparkContext.getCheckpointDir()
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -57,19 +50,17 @@ def work_root(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh private folder; a
     cluster session must name shared storage explicitly.
     """
-    root = _configured_root(spark)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at shared storage so "
             "streaming checkpoints and written tables survive executor loss"
         )
-    root = tempfile.mkdtemp(prefix="curbside-work-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-work-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
