@@ -1,6 +1,6 @@
 """Run one ready-made job from the command line, for example under spark-submit:
 
-    spark-submit --py-files curbside.zip -m curbside summary_report --data /data/drones
+    spark-submit --py-files curbside.zip curbside/cli.py summary_report --data /data/drones
     python -m curbside top_states --data /data/drones --output /reports/top_states
 
 Without ``--output`` the first rows are printed; with it the result is written
