@@ -18,6 +18,31 @@ def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "ticket_history")
 
 
+def project_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight ticket columns a message is built from."""
+    return tk.project_tickets(_tickets(spark, data_dir))
+
+
+PROJECT_TICKETS_SQL = (
+    "SELECT violation_code, registration_state, plate_id, plate_type, vehicle_color, "
+    "vehicle_year, vehicle_make, vehicle_body_type FROM ticket_history"
+)
+
+
+def fill_ticket_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight columns with the code as an integer (-1 when empty) and empty text for nulls."""
+    return tk.fill_ticket_defaults(tk.project_tickets(_tickets(spark, data_dir)))
+
+
+FILL_TICKET_DEFAULTS_SQL = (
+    "SELECT CAST(coalesce(CAST(violation_code AS INTEGER), -1) AS INTEGER) AS violation_code, "
+    "coalesce(registration_state, '') AS registration_state, coalesce(plate_id, '') AS plate_id, "
+    "coalesce(plate_type, '') AS plate_type, coalesce(vehicle_color, '') AS vehicle_color, "
+    "coalesce(vehicle_year, '') AS vehicle_year, coalesce(vehicle_make, '') AS vehicle_make, "
+    "coalesce(vehicle_body_type, '') AS vehicle_body_type FROM ticket_history"
+)
+
+
 def tickets_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket conformed into the 17-field message schema."""
     return tk.tickets_to_messages(_tickets(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.alerts import header_value
 from curbside.operators.messages import drone_key, encode_messages
+from curbside.plans.defaults import DEFAULT_FROM_ADDR, DEFAULT_MAP_URL, DEFAULT_TO_ADDR
 from curbside.plans.tables import load_messages
 from curbside.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
 from curbside.session import new_run_dir
@@ -29,11 +30,6 @@ from curbside.streaming.pipeline import PipelineConfig, run_pipeline
 MESSAGE_TOPIC = "DroneStream"
 ALERT_TOPIC = "AlertStream"
 
-# Addresses and map service the ready-made notifier jobs use; callers of
-# curbside.streaming.alerts.deliver_alerts pass their own.
-DEFAULT_FROM_ADDR = "drone-alerts@example.org"
-DEFAULT_TO_ADDR = "enforcement-desk@example.org"
-DEFAULT_MAP_URL = "https://maps.example.org/staticmap"
 
 
 def message_topic(data_dir: str) -> Topic:

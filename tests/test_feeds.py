@@ -137,3 +137,14 @@ def test_router_matches_sql(spark, odd_dir):
     from curbside.plans import streams
 
     assert_same_bag(streams.route_alerts(spark, odd_dir), feed_audit.ROUTE_ALERTS_SQL, odd_dir)
+
+
+def test_render_and_parse_building_blocks(spark, odd_dir):
+    from curbside.functions.wire import parse_messages
+
+    assert_same_bag(feed_audit.render_notifications(spark, odd_dir), feed_audit.RENDER_NOTIFICATIONS_SQL, odd_dir)
+    parsed = feed_audit.parse_messages(spark, odd_dir)
+    assert parsed.count() == _feed(spark, odd_dir).count()
+    assert sorted(map(tuple, parsed.collect()), key=repr) == sorted(
+        map(tuple, parse_messages(_feed(spark, odd_dir)).collect()), key=repr
+    )

@@ -61,3 +61,12 @@ def test_times_and_dates(spark):
     assert str(got[1][0]) == "2019-02-28" and got[1][1] == 12
     assert got[2][0] is None and got[2][1] == 13
     assert got[3][1] is None
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(hs.project_tickets, hs.PROJECT_TICKETS_SQL), (hs.fill_ticket_defaults, hs.FILL_TICKET_DEFAULTS_SQL)],
+    ids=["project", "fill"],
+)
+def test_ticket_building_blocks(spark, odd_dir, job, sql):
+    assert_same_bag(job(spark, odd_dir), sql, odd_dir)
