@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators.alerts import header_value
 from curbside.operators.messages import drone_key, encode_messages
 from curbside.plans.defaults import DEFAULT_FROM_ADDR, DEFAULT_MAP_URL, DEFAULT_TO_ADDR
-from curbside.plans.tables import load_messages
+from curbside.plans.tables import load_messages, table_path
 from curbside.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
 from curbside.session import new_run_dir
 from curbside.sources.archive import read_parquet_or_empty, scan_archive
-from curbside.sources.files import ensure_folder, path_exists
+from curbside.sources.files import ensure_folder, is_folder, path_exists
 from curbside.sources.senders import SpoolSender
 from curbside.sources.topics import Topic, publish, read_batch, read_stream
 from curbside.streaming import alerts as alert_streams
@@ -32,14 +32,26 @@ ALERT_TOPIC = "AlertStream"
 
 
 
-def message_topic(data_dir: str) -> Topic:
-    """The message topic as recorded in ``drone_feed.parquet``."""
-    return Topic.files(MESSAGE_TOPIC, data_dir, file_name="drone_feed.parquet")
+def recorded_topic(spark: SparkSession, name: str, data_dir: str, table: str) -> Topic:
+    """Topic ``name`` as recorded in table ``table`` of ``data_dir``.
 
+    A table written by Spark is a folder of part files and is read as the
+    topic folder; a single Parquet file is picked out of ``data_dir`` by name.
+    """
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return Topic.files(name, path)
+    return Topic.files(name, data_dir, file_name=f"{table}.parquet")
 
-def alert_topic(data_dir: str) -> Topic:
-    """The alert topic as recorded in ``alert_feed.parquet``."""
-    return Topic.files(ALERT_TOPIC, data_dir, file_name="alert_feed.parquet")
+
+def message_topic(spark: SparkSession, data_dir: str) -> Topic:
+    """The message topic as recorded in ``drone_feed``."""
+    return recorded_topic(spark, MESSAGE_TOPIC, data_dir, "drone_feed")
+
+
+def alert_topic(spark: SparkSession, data_dir: str) -> Topic:
+    """The alert topic as recorded in ``alert_feed``."""
+    return recorded_topic(spark, ALERT_TOPIC, data_dir, "alert_feed")
 
 
 def _await(query) -> None:
@@ -53,7 +65,7 @@ def archive_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "archive")
     _await(
         archive_streams.archive_stream(
-            read_stream(spark, message_topic(data_dir)), f"{run}/archive", f"{run}/checkpoint"
+            read_stream(spark, message_topic(spark, data_dir)), f"{run}/archive", f"{run}/checkpoint"
         )
     )
     return scan_archive(spark, f"{run}/archive")
@@ -63,7 +75,7 @@ def timed_archive(spark: SparkSession, data_dir: str, seconds: int = 1) -> DataF
     """Archive with a commit every ``seconds``, drained then stopped; returns the archive."""
     run = new_run_dir(spark, "timed-archive")
     query = archive_streams.timed_archive(
-        read_stream(spark, message_topic(data_dir)), f"{run}/archive", f"{run}/checkpoint", seconds
+        read_stream(spark, message_topic(spark, data_dir)), f"{run}/archive", f"{run}/checkpoint", seconds
     )
     query.processAllAvailable()
     query.stop()
@@ -83,7 +95,7 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     with the partition and offset they came from."""
     run = new_run_dir(spark, "router")
     target = Topic.files(ALERT_TOPIC, f"{run}/alert-topic")
-    _await(alert_streams.route_alerts(read_stream(spark, message_topic(data_dir)), target, f"{run}/checkpoint"))
+    _await(alert_streams.route_alerts(read_stream(spark, message_topic(spark, data_dir)), target, f"{run}/checkpoint"))
     if not path_exists(spark, target.path):
         return spark.createDataFrame([], "partition int, offset long, value string")
     return _forwarded(spark, target)
@@ -99,7 +111,7 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "notifier")
     _await(
         alert_streams.deliver_alerts(
-            read_stream(spark, alert_topic(data_dir)),
+            read_stream(spark, alert_topic(spark, data_dir)),
             SpoolSender(f"{run}/mail-spool"),
             f"{run}/outbox",
             f"{run}/checkpoint",
@@ -117,7 +129,7 @@ def run_all_streams(spark: SparkSession, data_dir: str, trigger_seconds: int = 1
     drained; returns the notification outbox."""
     run = new_run_dir(spark, "pipeline")
     config = PipelineConfig(
-        message_topic=message_topic(data_dir),
+        message_topic=message_topic(spark, data_dir),
         alert_topic=Topic.files(ALERT_TOPIC, f"{run}/alert-topic"),
         archive=f"{run}/archive",
         outbox=f"{run}/outbox",
@@ -147,7 +159,7 @@ def streaming_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "live-report")
     _await(
         report_streams.streaming_report(
-            read_stream(spark, message_topic(data_dir)), f"{run}/report", f"{run}/checkpoint"
+            read_stream(spark, message_topic(spark, data_dir)), f"{run}/report", f"{run}/checkpoint"
         )
     )
     return report_streams.current_report(spark, f"{run}/report")
@@ -158,7 +170,7 @@ def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "state-counts")
     _await(
         report_streams.streaming_state_counts(
-            read_stream(spark, message_topic(data_dir)), f"{run}/changes", f"{run}/checkpoint"
+            read_stream(spark, message_topic(spark, data_dir)), f"{run}/changes", f"{run}/checkpoint"
         )
     )
     return report_streams.current_state_counts(spark, f"{run}/changes")
@@ -169,7 +181,7 @@ def violations_per_window_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "window-counts")
     _await(
         report_streams.streaming_window_counts(
-            read_stream(spark, message_topic(data_dir)), f"{run}/changes", f"{run}/checkpoint"
+            read_stream(spark, message_topic(spark, data_dir)), f"{run}/changes", f"{run}/checkpoint"
         )
     )
     return report_streams.current_window_counts(spark, f"{run}/changes")

@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` (and parents) if missing."""
     fs, hadoop_path = _fs_and_path(spark, path)

@@ -178,3 +178,13 @@ def test_window_counts_with_tolerance(spark, odd_dir, tmp_path):
     ).awaitTermination()
     got = report_streams.current_window_counts(spark, changes)
     assert _bag(got) == _bag(report_streams.windowed_violations(parse_messages(_feed(spark, odd_dir))))
+
+
+def test_stream_jobs_read_folder_tables(spark, odd_dir, tmp_path):
+    data = tmp_path / "data"
+    feed = _feed(spark, odd_dir)
+    feed.repartition(3).write.parquet(str(data / "drone_feed.parquet"))
+    _feed(spark, odd_dir, "alert_feed").repartition(2).write.parquet(str(data / "alert_feed.parquet"))
+    assert _bag(plans.archive_feed(spark, str(data))) == _bag(parse_messages(feed))
+    decodable = decode_messages(_feed(spark, odd_dir, "alert_feed")).where("error is null").count()
+    assert plans.deliver_alerts(spark, str(data)).count() == decodable
