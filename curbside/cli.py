@@ -28,8 +28,10 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or function.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(function).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(function)
+            returns = signature.return_annotation
+            returns_frame = returns is DataFrame or returns == "DataFrame"
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns_frame:
                 jobs[name] = function
     return jobs
 
