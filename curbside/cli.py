@@ -4,7 +4,7 @@
     python -m curbside top_states --data /data/drones --output /reports/top_states
 
 Without ``--output`` the first rows are printed; with it the result is written
-as Parquet (replacing what is there).
+as Parquet to a new folder (an existing one is refused, never replaced).
 """
 
 from __future__ import annotations
@@ -41,14 +41,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="curbside", description="Run a curbside job.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
-    parser.add_argument("--output", help="write the result as Parquet here")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"curbside-{args.job}")
     result = jobs[args.job](spark, args.data)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 
