@@ -72,14 +72,15 @@ _SHIPPED_TO: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
+    """Make this package importable by the Python workers of a local session.
 
-    Only the notifier runs Python on executors. The package is zipped once
-    per application and handed to ``SparkContext.addPyFile``, which copies
-    it to every executor, including ones that join later.
+    Only the notifier runs Python on executors. In local mode the package is
+    zipped once per application and handed to ``SparkContext.addPyFile``.
+    On a cluster the package is deployed with the job instead (``spark-submit
+    --py-files curbside.zip`` or an installed wheel), so nothing is done here.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED_TO:
+    if sc.applicationId in _SHIPPED_TO or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="curbside-pyfiles-")
