@@ -43,7 +43,25 @@ _LENIENT_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-_DOUBLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MESSAGE_FIELDS if isinstance(t, T.DoubleType)])
+_SPELLINGS = [
+    spelling
+    for name, _ in MESSAGE_FIELDS
+    for spelling in (name, ALTERNATE_SPELLINGS.get(name))
+    if spelling is not None
+]
+
+_WIRE_NAME = {alternate: name for name, alternate in ALTERNATE_SPELLINGS.items()}
+
+_VARIANT_SCHEMA = T.StructType(
+    [T.StructField(k, T.VariantType()) for k in _SPELLINGS] + [T.StructField(_CORRUPT, T.StringType())]
+)
+
+_STRICT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
+_TYPED_SCHEMA = T.StructType(
+    [T.StructField(k, dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)]) for k in _SPELLINGS]
+    + [T.StructField(_CORRUPT, T.StringType())]
+)
 
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -94,80 +112,74 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     """Strictly decode each payload; adds the 17 message columns and ``error``.
 
     A record decodes when its payload is one JSON object holding all 17
-    fields, non-null and of the right JSON type: integers for integer fields,
-    any number for double fields, strings for string fields. ``droneId``,
-    ``violationCode`` and snake-case vehicle names are accepted too; when
-    both spellings are present the wire spelling wins. A decoded row has
-    ``error`` null; otherwise its fields are null and ``error`` names every
-    problem found.
+    fields, non-null and of the right JSON type: integers (in 32-bit range)
+    for integer fields, any number for double fields, strings for string
+    fields. ``droneId``, ``violationCode`` and snake-case vehicle names are
+    accepted too; when both spellings are present the wire spelling wins. A
+    decoded row has ``error`` null; otherwise its fields are null and
+    ``error`` names every problem found.
     """
     keep = list(keep)
     payload = F.col(value)
+    # Two Jackson passes over the payload: one keeps every key as a VARIANT
+    # (which key is present, and the exact JSON type of string fields), the
+    # other reads every key with its message type (integers must be JSON
+    # integers in range, doubles any JSON number; doubles are rounded
+    # correctly and keep the sign of zero).
     staged = records.select(
         *_keep(keep),
         payload.alias("_value"),
-        F.expr(f"try_parse_json(`{value}`)").alias("_p"),
-        # Double fields have one spelling; their values come from Jackson,
-        # which rounds correctly and keeps the sign of zero.
-        F.from_json(payload, _DOUBLE_SCHEMA, _LENIENT_OPTIONS).alias("_d"),
+        F.from_json(payload, _VARIANT_SCHEMA, _STRICT_OPTIONS).alias("_v"),
+        F.from_json(payload, _TYPED_SCHEMA, _LENIENT_OPTIONS).alias("_t"),
     )
 
-    # One VARIANT per field: the wire spelling if the key is present at all
-    # (a JSON null is a present key), else the alternate spelling.
-    picks = []
-    for name, _ in MESSAGE_FIELDS:
-        lookups = [F.expr(f"variant_get(_p, '$.{name}')")]
-        if name in ALTERNATE_SPELLINGS:
-            lookups.append(F.expr(f"variant_get(_p, '$.{ALTERNATE_SPELLINGS[name]}')"))
-        picks.append(F.coalesce(*lookups).alias(f"_x_{name}"))
-    staged = staged.select(*_keep(keep), "_value", "_p", "_d", *picks)
-
-    problems = []
-    values = []
+    valid, typed, problems = [], [], []
     for name, dtype in MESSAGE_FIELDS:
-        x = F.col(f"_x_{name}")
-        kind = F.expr(f"schema_of_variant(`_x_{name}`)")
-        if isinstance(dtype, T.IntegerType):
-            right_type = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-            decoded = F.expr(f"try_variant_get(`_x_{name}`, '$', 'int')")
-        elif isinstance(dtype, T.DoubleType):
-            right_type = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
-                "DECIMAL"
-            )
-            decoded = F.col(f"_d.{name}")
+        alternate = ALTERNATE_SPELLINGS.get(name)
+        if alternate is None:
+            raw, value_col = F.col(f"_v.{name}"), F.col(f"_t.{name}")
         else:
-            right_type = kind == F.lit("STRING")
-            decoded = F.expr(f"variant_get(`_x_{name}`, '$', 'string')")
-        problem = (
-            F.when(x.isNull(), F.lit(f"missing field {name}"))
+            # The wire spelling wins whenever its key is present, even as null.
+            wire_present = F.col(f"_v.{name}").isNotNull()
+            raw = F.coalesce(F.col(f"_v.{name}"), F.col(f"_v.{alternate}"))
+            value_col = F.when(wire_present, F.col(f"_t.{name}")).otherwise(F.col(f"_t.{alternate}"))
+        kind = F.schema_of_variant(raw)
+        ok = value_col.isNotNull()
+        if isinstance(dtype, T.StringType):
+            ok = ok & (kind == F.lit("STRING"))
+        valid.append(ok)
+        typed.append((name, value_col))
+        problems.append(
+            F.when(raw.isNull(), F.lit(f"missing field {name}"))
             .when(kind == F.lit("VOID"), F.lit(f"null field {name}"))
-            .when(~right_type, F.lit(f"field {name} is not a JSON {_field_kind(dtype)}"))
+            .when(~ok, F.lit(f"field {name} is not a JSON {_field_kind(dtype)}"))
         )
-        if isinstance(dtype, T.IntegerType):
-            problem = problem.when(decoded.isNull(), F.lit(f"field {name} is out of integer range"))
-        problems.append(problem)
-        values.append((name, decoded))
 
+    all_valid = valid[0]
+    for ok in valid[1:]:
+        all_valid = all_valid & ok
+    unreadable = F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull()
     is_object = F.col("_value").rlike(r"^\s*\{")
+    # The problem text is only built for records that fail.
     error = (
         F.when(F.col("_value").isNull(), F.lit("null value"))
         .when(F.trim(F.col("_value")) == "", F.lit("empty value"))
-        .when(F.col("_p").isNull(), F.lit("malformed JSON"))
         .when(~is_object, F.lit("not a JSON object"))
-        .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit("")))
+        .when(unreadable, F.lit("malformed JSON"))
+        .when(~all_valid, F.concat_ws("; ", *problems))
     )
-    picked = [c for c in staged.columns if c.startswith("_x_")] + ["_d"]
-    checked = staged.select(*_keep(keep), *picked, error.alias("_error"))
+    checked = staged.select(*_keep(keep), *[c.alias(f"_y_{n}") for n, c in typed], error.alias("_error"))
     # The one-element explode is an optimizer barrier: filters on ``error``
     # (or on fields derived from it) are evaluated above it instead of being
     # pushed down with the whole check inlined, so each payload is parsed and
     # checked once per row. The check itself stays in the projection below,
     # where it is compiled with shared subexpressions.
-    checked = checked.select(*_keep(keep), *picked, F.explode(F.array("_error")).alias("error"))
+    fields = [f"_y_{n}" for n, _ in MESSAGE_FIELDS]
+    checked = checked.select(*_keep(keep), *fields, F.explode(F.array("_error")).alias("error"))
     ok = F.col("error").isNull()
     return checked.select(
         *_keep(keep),
-        *[F.when(ok, decoded).alias(name) for name, decoded in values],
+        *[F.when(ok, F.col(f"_y_{name}")).alias(name) for name, _ in MESSAGE_FIELDS],
         F.col("error"),
     )
 
