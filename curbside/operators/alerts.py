@@ -35,6 +35,10 @@ NOTIFICATION_HTML = (
 
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
+# JSON text of the key "alert" with the integer value 1 (any white space).
+_ALERT_ONE_PATTERN = r'"alert"\s*:\s*1(?![0-9.eE])'
+
+
 
 def fill_template(template: str, values: dict[str, Column]) -> Column:
     """Build ``template`` as a string column, each ``{name}`` replaced by a column."""
@@ -99,7 +103,14 @@ def routed_alerts(records: DataFrame) -> DataFrame:
 
     Headers name the source topic, partition and offset of each forwarded record.
     """
-    decoded = decode_messages(records, keep=["topic", "partition", "offset", "key", "value"])
+    # Only a payload whose text can hold the key "alert" with the value 1 can
+    # be forwarded; a regular expression finds those cheaply, so the full
+    # strict decode runs on candidates only. Payloads with \u escapes (which
+    # could spell the key differently) are always decoded.
+    candidates = records.where(
+        F.col("value").rlike(_ALERT_ONE_PATTERN) | F.col("value").contains("\\u")
+    )
+    decoded = decode_messages(candidates, keep=["topic", "partition", "offset", "key", "value"])
     alerts = decoded.where(F.col("error").isNull() & (F.col("alert") == 1))
     return alerts.select(
         "key",

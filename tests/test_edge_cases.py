@@ -73,3 +73,23 @@ def test_multiline_alert_with_extra_key_is_forwarded_unchanged(spark):
     assert len(routed) == 1 and routed[0].value == payload and routed[0].key == "7"
     headers = {h.key: bytes(h.value).decode() for h in routed[0].headers}
     assert headers == {"source_topic": "DroneStream", "source_partition": "3", "source_offset": "17"}
+
+
+def test_router_prefilter_keeps_exact_semantics(spark):
+    base = json.loads(encode_messages(_messages(spark, [_message(7, 0, 100)])).first().value)
+    body = json.dumps({k: v for k, v in base.items() if k != "alert"})[1:-1]
+    payloads = {
+        "compact": '{"alert":1,' + body + "}",
+        "spaced": '{"alert" :\n 1 ,' + body + "}",
+        "ten": '{"alert":10,' + body + "}",
+        "float": '{"alert":1.0,' + body + "}",
+        # Made-up payload: the key written with a JSON unicode escape.
+        "escaped": '{"\\u0061lert":1,' + body + "}",
+        "in_text": '{"alert":0,' + body.replace('"plateId": "AB1"', '"plateId": "\\"alert\\":1"') + "}",
+    }
+    records = spark.createDataFrame(
+        [(i, "DroneStream", name, p) for i, (name, p) in enumerate(payloads.items())],
+        "offset long, topic string, key string, value string",
+    ).selectExpr("0 as partition", "*")
+    routed = sorted(r.key for r in routed_alerts(records).collect())
+    assert routed == ["compact", "escaped", "spaced"]
