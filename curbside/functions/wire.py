@@ -10,7 +10,7 @@ Two readers exist because the system has two kinds of consumer:
   spelling of nine keys is accepted, and a failing record carries an
   ``error`` text so it can be set aside instead of stopping the stream.
 
-Both run inside the JVM (``from_json`` and the VARIANT functions), so they
+Both run inside the JVM (``from_json`` into typed and VARIANT fields), so they
 keep whole-stage code generation and work the same in batch and streaming.
 """
 
@@ -43,6 +43,7 @@ _LENIENT_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# Every accepted key, each wire name followed by its alternate spelling.
 _SPELLINGS = [
     spelling
     for name, _ in MESSAGE_FIELDS
@@ -52,12 +53,14 @@ _SPELLINGS = [
 
 _WIRE_NAME = {alternate: name for name, alternate in ALTERNATE_SPELLINGS.items()}
 
+# Every key as VARIANT: shows whether a key is present and its JSON type.
 _VARIANT_SCHEMA = T.StructType(
     [T.StructField(k, T.VariantType()) for k in _SPELLINGS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
 _STRICT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
+# Every key with the type of the message field it stands for.
 _TYPED_SCHEMA = T.StructType(
     [T.StructField(k, dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)]) for k in _SPELLINGS]
     + [T.StructField(_CORRUPT, T.StringType())]
