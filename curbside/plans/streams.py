@@ -31,7 +31,6 @@ MESSAGE_TOPIC = "DroneStream"
 ALERT_TOPIC = "AlertStream"
 
 
-
 def recorded_topic(spark: SparkSession, name: str, data_dir: str, table: str) -> Topic:
     """Topic ``name`` as recorded in table ``table`` of ``data_dir``.
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbside.functions.wire import decode_messages
-from curbside.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, RECORD_SCHEMA
+from curbside.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from curbside.sources.archive import scan_archive
 from curbside.sources.senders import SmtpSender, SpoolSender, build_email
 from curbside.sources.tickets import scan_tickets
