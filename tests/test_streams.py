@@ -188,3 +188,13 @@ def test_stream_jobs_read_folder_tables(spark, odd_dir, tmp_path):
     assert _bag(plans.archive_feed(spark, str(data))) == _bag(parse_messages(feed))
     decodable = decode_messages(_feed(spark, odd_dir, "alert_feed")).where("error is null").count()
     assert plans.deliver_alerts(spark, str(data)).count() == decodable
+
+
+def test_live_report_on_an_empty_topic(spark, tmp_path):
+    topic = Topic.files("DroneStream", str(tmp_path / "topic"))
+    (tmp_path / "topic").mkdir()
+    report_streams.streaming_report(
+        read_stream(spark, topic), str(tmp_path / "report"), str(tmp_path / "ckpt")
+    ).awaitTermination()
+    rows = {(r.section, r.n) for r in report_streams.current_report(spark, str(tmp_path / "report")).collect()}
+    assert rows == {("messages", 0), ("alerts", 0)}
