@@ -186,6 +186,17 @@ def violations_per_window_stream(spark: SparkSession, data_dir: str) -> DataFram
     return report_streams.current_window_counts(spark, f"{run}/changes")
 
 
+def alerts_by_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per drone in ten-minute event-time windows, kept by a streaming job."""
+    run = new_run_dir(spark, "alert-windows")
+    _await(
+        report_streams.streaming_alert_windows(
+            read_stream(spark, message_topic(spark, data_dir)), f"{run}/changes", f"{run}/checkpoint"
+        )
+    )
+    return report_streams.current_alert_windows(spark, f"{run}/changes")
+
+
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archived messages as wire JSON keyed by drone; returns the topic's records."""
     run = new_run_dir(spark, "republish")

@@ -198,3 +198,10 @@ def test_live_report_on_an_empty_topic(spark, tmp_path):
     ).awaitTermination()
     rows = {(r.section, r.n) for r in report_streams.current_report(spark, str(tmp_path / "report")).collect()}
     assert rows == {("messages", 0), ("alerts", 0)}
+
+
+def test_alert_windows_equal_batch(spark, odd_dir):
+    got = plans.alerts_by_window_stream(spark, odd_dir)
+    want = report_streams.windowed_alerts(parse_messages(_feed(spark, odd_dir)))
+    assert got.count() > 0
+    assert _bag(got) == _bag(want)
