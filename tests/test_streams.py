@@ -205,3 +205,21 @@ def test_alert_windows_equal_batch(spark, odd_dir):
     want = report_streams.windowed_alerts(parse_messages(_feed(spark, odd_dir)))
     assert got.count() > 0
     assert _bag(got) == _bag(want)
+
+
+def test_timed_archive_commits_per_interval(spark, odd_dir, tmp_path):
+    feed = _feed(spark, odd_dir)
+    first, second = feed.where(F.col("partition") < 4), feed.where(F.col("partition") >= 4)
+    topic = Topic.files("DroneStream", str(tmp_path / "topic"))
+    first.write.parquet(topic.path)
+    archive = str(tmp_path / "archive")
+    query = archive_streams.timed_archive(read_stream(spark, topic), archive, str(tmp_path / "ckpt"), seconds=1)
+    try:
+        query.processAllAvailable()
+        second.write.mode("append").parquet(topic.path)
+        query.processAllAvailable()
+        batches = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
+    finally:
+        query.stop()
+    assert len(batches) >= 2
+    assert _bag(scan_archive(spark, archive)) == _bag(parse_messages(feed))
