@@ -41,20 +41,44 @@ def newest_numbered_folder(
 
     A folder counts as committed once Spark's ``_SUCCESS`` marker is in it.
     """
+    for number, folder in numbered_children(spark, path, prefix):
+        if before is not None and number >= before:
+            continue
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return number, folder
+    return None
+
+
+def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """Sub-folders ``<prefix><n>`` of ``path`` as ``(n, full path)``, largest n first."""
     fs, root = _fs_and_path(spark, path)
     if not fs.exists(root):
-        return None
-    jvm = spark.sparkContext._jvm
-    best = None
+        return []
+    children = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        number = int(name[len(prefix):])
-        if before is not None and number >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if status.isDirectory() and name.startswith(prefix):
+            children.append((int(name[len(prefix):]), status.getPath().toString()))
+    return sorted(children, reverse=True)
+
+
+def newest_blocked_folder(
+    spark: SparkSession, path: str, prefix: str, block_size: int, before: int | None = None
+) -> tuple[int, str] | None:
+    """Like ``newest_numbered_folder`` for folders laid out as
+    ``block=<n // block_size>/<prefix><n>``: only the block names and the
+    newest blocks are listed, so the cost does not grow with the number of
+    folders written over a long-running stream.
+    """
+    for block, block_path in numbered_children(spark, path, "block="):
+        if before is not None and block * block_size >= before:
             continue
-        if best is None or number > best[0]:
-            best = (number, status.getPath().toString())
-    return best
+        found = newest_numbered_folder(spark, block_path, prefix, before)
+        if found is not None:
+            return found
+    return None
+
+
+def blocked_folder(path: str, prefix: str, number: int, block_size: int) -> str:
+    """Location of folder ``<prefix><number>`` in the blocked layout under ``path``."""
+    return f"{path}/block={number // block_size}/{prefix}{number}"

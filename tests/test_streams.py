@@ -223,3 +223,19 @@ def test_timed_archive_commits_per_interval(spark, odd_dir, tmp_path):
         query.stop()
     assert len(batches) >= 2
     assert _bag(scan_archive(spark, archive)) == _bag(parse_messages(feed))
+
+
+def test_report_versions_span_blocks(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_streams, "VERSION_BLOCK", 2)
+    feed = _feed(spark, odd_dir)
+    feed.write.option("maxRecordsPerFile", "500").parquet(str(tmp_path / "topic"))
+    topic = Topic.files("DroneStream", str(tmp_path / "topic"), records_per_file=500)
+    report = str(tmp_path / "report")
+    report_streams.streaming_report(
+        read_stream(spark, topic, max_records_per_batch=500), report, str(tmp_path / "ckpt")
+    ).awaitTermination()
+    import os
+
+    assert len([d for d in os.listdir(report) if d.startswith("block=")]) >= 3
+    got = report_streams.current_report(spark, report)
+    assert _bag(got) == _bag(analytics.summary_report(parse_messages(feed)))
