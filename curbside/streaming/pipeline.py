@@ -37,11 +37,7 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> list[StreamingQ
     """
     trigger = {"processingTime": f"{config.trigger_seconds} seconds"}
     archive = archive_stream(
-        read_stream(spark, config.message_topic),
-        config.archive,
-        f"{config.checkpoints}/archive",
-        trigger,
-        query_name=None,
+        read_stream(spark, config.message_topic), config.archive, f"{config.checkpoints}/archive", trigger
     )
     router = route_alerts(
         read_stream(spark, config.message_topic), config.alert_topic, f"{config.checkpoints}/router", trigger
