@@ -92,9 +92,10 @@ def street(name: Column) -> Column:
 
 def top_streets(tickets: DataFrame, k: int = 10) -> DataFrame:
     """The k streets with the most distinct tickets."""
-    streets = tickets.select(street(F.col("street_name")).alias("street"), "summons_number").where(
-        F.col("street").isNotNull() & (F.col("street") != "")
-    )
+    # A street name with no visible character is blank; testing the raw text
+    # keeps the key expression to one evaluation per row.
+    named = tickets.where(F.col("street_name").rlike(r"\S"))
+    streets = named.select(street(F.col("street_name")).alias("street"), "summons_number")
     return _ranked(_distinct_tickets(streets.groupBy("street")), ["street"], k)
 
 
