@@ -53,9 +53,12 @@ def alerts_by_drone(messages: DataFrame) -> DataFrame:
     return _count_by(messages, is_alert(), "drone_id", "n_alerts")
 
 
-def _ticketable_with_time(messages: DataFrame) -> DataFrame:
+def _ticketable_times(messages: DataFrame) -> DataFrame:
+    # Messages without a valid time keep a null time and fall into a null
+    # group that is dropped after aggregating; filtering first would make
+    # Spark parse each time twice (once in the filter, once in the projection).
     ts = parse_event_time(F.col("timestamp"))
-    return messages.where(is_ticketable()).select(ts.alias("_ts")).where(F.col("_ts").isNotNull())
+    return messages.where(is_ticketable()).select(ts.alias("_ts"))
 
 
 def violations_by_hour(messages: DataFrame) -> DataFrame:
@@ -63,16 +66,16 @@ def violations_by_hour(messages: DataFrame) -> DataFrame:
 
     Messages without a valid ``yyyy/MM/dd HH:mm:ss`` time (history, nulls) are left out.
     """
-    timed = _ticketable_with_time(messages)
-    return timed.groupBy(F.hour("_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n_violations"))
+    timed = _ticketable_times(messages)
+    counts = timed.groupBy(F.hour("_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n_violations"))
+    return counts.where(F.col("hour").isNotNull())
 
 
 def violations_by_day(messages: DataFrame) -> DataFrame:
     """Ticketable violations per calendar day of the message's own event time."""
-    timed = _ticketable_with_time(messages)
-    return timed.groupBy(F.col("_ts").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_violations")
-    )
+    timed = _ticketable_times(messages)
+    counts = timed.groupBy(F.col("_ts").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n_violations"))
+    return counts.where(F.col("day").isNotNull())
 
 
 def distinct_plates_by_state(messages: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -97,27 +100,28 @@ def drone_last_seen(messages: DataFrame) -> DataFrame:
     without a drone and rows without a valid time are left out. One partial
     aggregate per task and drone keeps a hot drone cheap.
     """
-    ts = parse_event_time(F.col("timestamp"))
     live = messages.where(F.col("drone_id").isNotNull() & (F.col("drone_id") != -1)).select(
         "drone_id",
-        ts.alias("_ts"),
+        parse_event_time(F.col("timestamp")).alias("_ts"),
         is_ticketable().alias("_ticketable"),
-        F.struct(
-            ts.alias("ts"),
-            (-F.col("battery")).alias("neg_battery"),
-            F.col("lat").alias("lat"),
-            F.col("long").alias("long"),
-        ).alias("_last"),
-    ).where(F.col("_ts").isNotNull())
-    grouped = live.groupBy("drone_id").agg(
-        F.max("_last").alias("_last"),
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if("_ticketable").cast("long").alias("n_violations"),
+        (-F.col("battery")).alias("_neg_battery"),
+        "lat",
+        "long",
     )
+    # Untimed messages stay in but are ignored by every aggregate (a null time
+    # sorts below any time), so each time is parsed once; drones with no
+    # timed message at all are dropped afterwards.
+    timed = F.col("_ts").isNotNull()
+    latest = F.when(timed, F.struct(F.col("_ts").alias("ts"), "_neg_battery", "lat", "long"))
+    grouped = live.groupBy("drone_id").agg(
+        F.max(latest).alias("_last"),
+        F.count("_ts").alias("n_messages"),
+        F.count_if(timed & F.col("_ticketable")).cast("long").alias("n_violations"),
+    ).where(F.col("_last").isNotNull())
     return grouped.select(
         "drone_id",
         F.col("_last.ts").alias("last_seen"),
-        (-F.col("_last.neg_battery")).alias("battery"),
+        (-F.col("_last._neg_battery")).alias("battery"),
         F.col("_last.lat").alias("lat"),
         F.col("_last.long").alias("long"),
         "n_messages",
