@@ -125,8 +125,11 @@ def tickets_by_date_hour(tickets: DataFrame) -> DataFrame:
         issue_date(F.col("issue_date")).alias("issue_date"),
         violation_hour(F.col("violation_time")).cast("int").alias("hour"),
         "summons_number",
-    ).where(F.col("issue_date").isNotNull() & F.col("hour").isNotNull())
-    return _distinct_tickets(dated.groupBy("issue_date", "hour"))
+    )
+    # Invalid dates or times form null groups, dropped after counting, so the
+    # texts are parsed once per row rather than again in a pushed-down filter.
+    counts = _distinct_tickets(dated.groupBy("issue_date", "hour"))
+    return counts.where(F.col("issue_date").isNotNull() & F.col("hour").isNotNull())
 
 
 def repeat_offender_plates(tickets: DataFrame, k: int = 20) -> DataFrame:
