@@ -45,16 +45,22 @@ def plain_number_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same number, never in
     exponent form; doubles keep at least one digit after the point.
 
-    Spark's own text of a double is the shortest round-trip form but switches
-    to exponent notation outside [1e-3, 1e7); that case is rewritten by
-    moving the decimal point of the mantissa digits.
+    The digits are the first of the 15-, 16- and 17-significant-digit forms
+    that reads back exactly (17 always does), so they are the shortest and,
+    among those, the closest to the value. The exponent form is then
+    rewritten by moving the decimal point.
     """
-    s = x.cast("string")
-    mantissa = F.substring_index(s, "E", 1)
-    exponent = F.substring_index(s, "E", -1).cast("int")
+    forms = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16, 17)]
+    scientific = (
+        F.when(forms[0].cast("double") == x, forms[0])
+        .when(forms[1].cast("double") == x, forms[1])
+        .otherwise(forms[2])
+    )
+    mantissa = F.substring_index(scientific, "e", 1)
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
     negative = mantissa.startswith("-")
     unsigned = F.regexp_replace(mantissa, "^-", "")
-    # Mantissa digits without the point; trailing zeros (as in "1.0E-4") carry nothing.
+    # Mantissa digits without the point; trailing zeros carry nothing.
     digits = F.regexp_replace(F.regexp_replace(unsigned, r"\.", ""), "0+$", "")
     point = F.instr(unsigned, ".") - 1 + exponent
     n = F.length(digits)
@@ -64,4 +70,6 @@ def plain_number_text(x: Column) -> Column:
         .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
     )
     rewritten = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    return F.when(s.contains("E"), rewritten).otherwise(s)
+    # Zero (either sign), NaN and the infinities keep Spark's own text.
+    special = (x == 0) | F.isnan(x) | (F.abs(x) == float("inf"))
+    return F.when(special, x.cast("string")).otherwise(rewritten)

@@ -69,3 +69,26 @@ def test_encode_then_decode_strictly(spark, rows):
     camel = decode_messages(export_camel_json(messages)).collect()
     got_camel = sorted((tuple(r[c] for c in MESSAGE_COLUMNS) for r in camel), key=repr)
     assert all(_same(a, b) for a, b in zip(got_camel, sorted(rows, key=repr)))
+
+
+def _plain_repr(x: float) -> str:
+    """Python's shortest round-trip digits, written without an exponent."""
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+def test_plain_number_text_is_shortest_and_exact(spark, values):
+    from pyspark.sql import functions as F
+
+    from curbside.functions.text import plain_number_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for x, text in df.select("x", plain_number_text(F.col("x"))).collect():
+        assert "e" not in text.lower() and "." in text
+        assert float(text) == x
+        if x != 0.0:
+            assert text == _plain_repr(x)
