@@ -46,9 +46,11 @@ def plain_number_text(x: Column) -> Column:
     exponent form; doubles keep at least one digit after the point.
 
     The digits are the first of the 15-, 16- and 17-significant-digit forms
-    that reads back exactly (17 always does), so they are the shortest and,
-    among those, the closest to the value. The exponent form is then
-    rewritten by moving the decimal point.
+    that reads back exactly (17 always does), trailing zeros removed, so for
+    normal doubles they are the shortest and, among those, the closest to the
+    value (Spark's own text is not always shortest before Java 19). Subnormal
+    values below about 2.2e-308 may keep one digit more than needed. The
+    exponent form is then rewritten by moving the decimal point.
     """
     forms = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16, 17)]
     scientific = (

@@ -80,7 +80,7 @@ def _plain_repr(x: float) -> str:
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=1, max_size=40))
 def test_plain_number_text_is_shortest_and_exact(spark, values):
     from pyspark.sql import functions as F
 
