@@ -15,9 +15,12 @@ _EVENT_TIME_PATTERN = r"^\d{4}/\d{2}/\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 def event_time_text(ts: Column) -> Column:
     """Render a timestamp as message time text; fractions of a second are cut.
 
-    On TIMESTAMP_NTZ input no time-zone shift is applied.
+    Built from the timestamp's own text (``yyyy-MM-dd HH:mm:ss[.ffffff]``),
+    so a TIMESTAMP_NTZ wall time is never shifted by the session time zone,
+    not even in a daylight-saving gap, as formatting functions would.
     """
-    return F.date_format(ts, EVENT_TIME_FORMAT)
+    text = ts.cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 10), "-", "/"), F.substring(text, 11, 9))
 
 
 def _int_part(text: Column, start: int, length: int) -> Column:
