@@ -53,9 +53,17 @@ _SPELLINGS = [
 
 _WIRE_NAME = {alternate: name for name, alternate in ALTERNATE_SPELLINGS.items()}
 
-# Every key as VARIANT: shows whether a key is present and its JSON type.
+# Keys read as VARIANT: every spelling of a string field (to see that it holds
+# a JSON string) and the wire names of fields with two spellings (to see that
+# the key is present, even as null, so that it wins over the other spelling).
+_VARIANT_KEYS = [
+    k
+    for k in _SPELLINGS
+    if isinstance(dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)], T.StringType) or k in ALTERNATE_SPELLINGS
+]
+
 _VARIANT_SCHEMA = T.StructType(
-    [T.StructField(k, T.VariantType()) for k in _SPELLINGS] + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField(k, T.VariantType()) for k in _VARIANT_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
 _STRICT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
@@ -140,23 +148,30 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     for name, dtype in MESSAGE_FIELDS:
         alternate = ALTERNATE_SPELLINGS.get(name)
         if alternate is None:
-            raw, value_col = F.col(f"_v.{name}"), F.col(f"_t.{name}")
+            value_col = F.col(f"_t.{name}")
         else:
             # The wire spelling wins whenever its key is present, even as null.
             wire_present = F.col(f"_v.{name}").isNotNull()
-            raw = F.coalesce(F.col(f"_v.{name}"), F.col(f"_v.{alternate}"))
             value_col = F.when(wire_present, F.col(f"_t.{name}")).otherwise(F.col(f"_t.{alternate}"))
-        kind = F.schema_of_variant(raw)
         ok = value_col.isNotNull()
         if isinstance(dtype, T.StringType):
+            raw = F.col(f"_v.{name}")
+            if alternate is not None:
+                raw = F.coalesce(raw, F.col(f"_v.{alternate}"))
+            kind = F.schema_of_variant(raw)
             ok = ok & (kind == F.lit("STRING"))
+            problem = (
+                F.when(raw.isNull(), F.lit(f"missing field {name}"))
+                .when(kind == F.lit("VOID"), F.lit(f"null field {name}"))
+                .when(~ok, F.lit(f"field {name} is not a JSON string"))
+            )
+        else:
+            # The typed read is null when the key is missing, null or not a
+            # JSON integer in range (number, for doubles).
+            problem = F.when(~ok, F.lit(f"field {name} is missing, null or not a JSON {_field_kind(dtype)}"))
         valid.append(ok)
         typed.append((name, value_col))
-        problems.append(
-            F.when(raw.isNull(), F.lit(f"missing field {name}"))
-            .when(kind == F.lit("VOID"), F.lit(f"null field {name}"))
-            .when(~ok, F.lit(f"field {name} is not a JSON {_field_kind(dtype)}"))
-        )
+        problems.append(problem)
 
     all_valid = valid[0]
     for ok in valid[1:]:
