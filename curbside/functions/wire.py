@@ -132,9 +132,9 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     """
     keep = list(keep)
     payload = F.col(value)
-    # Two Jackson passes over the payload: one keeps every key as a VARIANT
-    # (which key is present, and the exact JSON type of string fields), the
-    # other reads every key with its message type (integers must be JSON
+    # Two Jackson passes over the payload: one keeps some keys as VARIANT
+    # (which spelling is present, and the exact JSON type of string fields),
+    # the other reads every key with its message type (integers must be JSON
     # integers in range, doubles any JSON number; doubles are rounded
     # correctly and keep the sign of zero).
     staged = records.select(
