@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from hypothesis import given, settings
@@ -92,3 +93,73 @@ def test_plain_number_text_is_shortest_and_exact(spark, values):
         assert float(text) == x
         if x != 0.0:
             assert text == _plain_repr(x)
+
+
+_GOOD = {"integer": _INT, "number": st.one_of(_INT, _DOUBLE), "string": _TEXT}
+_WRONG = {
+    "integer": st.one_of(st.floats(allow_nan=False, allow_infinity=False), _TEXT, st.booleans(),
+                         st.integers(min_value=2**31, max_value=2**40)),
+    "number": st.one_of(_TEXT, st.booleans(), st.just([1])),
+    "string": st.one_of(_INT, st.booleans(), st.just({"a": 1})),
+}
+
+
+def _kind(dtype) -> str:
+    return "integer" if isinstance(dtype, T.IntegerType) else "number" if isinstance(dtype, T.DoubleType) else "string"
+
+
+@st.composite
+def _payload(draw):
+    """A JSON object whose fields are each missing, null, wrongly typed or good,
+    under the wire spelling, the other spelling, or both."""
+    from curbside.schema import ALTERNATE_SPELLINGS
+
+    # Half the payloads are clean (every field present and well typed, only
+    # the spellings vary), so both outcomes of the decode are exercised.
+    clean = draw(st.booleans())
+    obj, expected, ok = {}, {}, True
+    for name, dtype in MESSAGE_FIELDS:
+        kind = _kind(dtype)
+        spellings = [name] + ([ALTERNATE_SPELLINGS[name]] if name in ALTERNATE_SPELLINGS else [])
+        options = ([] if clean else ["missing"]) + spellings + (["both"] if len(spellings) == 2 else [])
+        placed = draw(st.sampled_from(options))
+        keys = spellings if placed == "both" else [] if placed == "missing" else [placed]
+        values = {}
+        for key in keys:
+            choice = "good" if clean else draw(st.sampled_from(["good", "good", "good", "null", "wrong"]))
+            values[key] = None if choice == "null" else draw(_GOOD[kind] if choice == "good" else _WRONG[kind])
+            obj[key] = values[key]
+        if not keys:
+            ok = False
+            continue
+        winner = name if name in values else keys[0]
+        value = values[winner]
+        good = value is not None and not isinstance(value, bool) and (
+            (kind == "integer" and isinstance(value, int) and -(2**31) <= value < 2**31)
+            or (kind == "number" and isinstance(value, (int, float)))
+            or (kind == "string" and isinstance(value, str))
+        )
+        ok = ok and good
+        expected[name] = float(value) if kind == "number" and good else value
+    return json.dumps(obj), ok, expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_payload(), min_size=10, max_size=30))
+def test_strict_decode_matches_the_rules(spark, cases):
+    records = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(cases)], "offset long, value string")
+    rows = {r.offset: r for r in decode_messages(records, keep=["offset"]).collect()}
+    assert len(rows) == len(cases)
+    for i, (_, ok, expected) in enumerate(cases):
+        row = rows[i]
+        assert (row.error is None) == ok, (cases[i][0], row.error)
+        if ok:
+            for name, value in expected.items():
+                assert row[name] == value, (name, row[name], value)
+
+
+def test_payload_generator_covers_both_outcomes():
+    from hypothesis import find
+
+    find(_payload(), lambda case: case[1])
+    find(_payload(), lambda case: not case[1])
