@@ -56,7 +56,8 @@ def test_ties_at_the_cut(spark):
     top = analytics.top_states(_messages(spark, rows), k=3).collect()
     # NY and null have 2 each (NY first, null last); then the lowest of the single states.
     assert [(r.rank, r.plateState, r.n_violations) for r in top] == [(1, "NY", 2), (2, None, 2), (3, "CT", 1)]
-    drones = analytics.top_drone(_messages(spark, [_message(4, 0, 7), _message(2, 0, 7), _message(None, 0, 7)])).collect()
+    tied = [_message(4, 0, 7), _message(2, 0, 7), _message(None, 0, 7)]
+    drones = analytics.top_drone(_messages(spark, tied)).collect()
     assert (drones[0].drone_id, drones[0].n_violations) == (2, 1)
 
 
@@ -68,7 +69,9 @@ def test_multiline_alert_with_extra_key_is_forwarded_unchanged(spark):
         '    "plateId" : "AB\\"7", "plateType" : "0", "vehicleColor" : "null", "vehicleYear" : "1999",\n'
         '    "vehicleMake" : "JEEP", "vehicleBody" : "SUV", "fw" : "v2.6.11"\n    }'
     )
-    records = spark.createDataFrame([(3, 17, "DroneStream", "7", payload)], "partition int, offset long, topic string, key string, value string")
+    records = spark.createDataFrame(
+        [(3, 17, "DroneStream", "7", payload)], "partition int, offset long, topic string, key string, value string"
+    )
     routed = routed_alerts(records).collect()
     assert len(routed) == 1 and routed[0].value == payload and routed[0].key == "7"
     headers = {h.key: bytes(h.value).decode() for h in routed[0].headers}

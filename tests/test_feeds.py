@@ -111,7 +111,8 @@ def test_message_log_lines(spark):
 def test_format_event_time_truncates(spark, odd_dir):
     pdf = _pandas_feed(odd_dir)
     got = {(r.partition, r.offset, r.event_time) for r in feed_audit.format_event_time(spark, odd_dir).collect()}
-    want = {(int(p), int(o), t.strftime("%Y/%m/%d %H:%M:%S")) for p, o, t in zip(pdf.partition, pdf.offset, pdf.ingest_ts)}
+    rows = zip(pdf.partition, pdf.offset, pdf.ingest_ts)
+    want = {(int(p), int(o), t.strftime("%Y/%m/%d %H:%M:%S")) for p, o, t in rows}
     assert got == want
 
 

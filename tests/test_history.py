@@ -38,7 +38,8 @@ def test_conform_edge_cases(spark):
         ("2", None, "NJ", "AB1", "COM", "BK", "2011", "JEEP", "VAN"),
         ("3", "38", None, None, None, None, None, None, None),
     ]
-    out = {r.plateId if r.plateId else r.violation_code: r for r in tk.tickets_to_messages(_tickets(spark, rows)).collect()}
+    messages = tk.tickets_to_messages(_tickets(spark, rows)).collect()
+    out = {r.plateId if r.plateId else r.violation_code: r for r in messages}
     first = out["007"]
     assert first.violation_code == 7 and first.vehicleColor == "null" and first.drone_id == -1
     assert out[-1].plateState == "" and out[-1].vehicleMake == ""

@@ -27,7 +27,8 @@ def _message(nullable: bool):
     fields = []
     for name, dtype in MESSAGE_FIELDS:
         if name == "violation_code":
-            fields.append(st.one_of(st.just(-1), st.just(100), _INT) if not nullable else st.one_of(st.none(), st.just(-1), _INT))
+            codes = st.one_of(st.none(), st.just(-1), _INT) if nullable else st.one_of(st.just(-1), st.just(100), _INT)
+            fields.append(codes)
         else:
             fields.append(_field(dtype, nullable))
     return st.tuples(*fields)
@@ -43,7 +44,8 @@ def _masked(row: tuple) -> tuple:
 
 def _same(a: tuple, b: tuple) -> bool:
     return all(
-        (x is None and y is None) or (x == y and (not isinstance(x, float) or math.copysign(1, x) == math.copysign(1, y)))
+        (x is None and y is None)
+        or (x == y and (not isinstance(x, float) or math.copysign(1, x) == math.copysign(1, y)))
         for x, y in zip(a, b)
     )
 

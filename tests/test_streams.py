@@ -160,7 +160,8 @@ def test_streaming_exactly_once(spark, odd_dir, tmp_path):
     from curbside.operators.feeds import exactly_once
 
     feed = _feed(spark, odd_dir)
-    stream = exactly_once(read_stream(spark, Topic.files("DroneStream", odd_dir, file_name="drone_feed.parquet")), "5 days")
+    topic = Topic.files("DroneStream", odd_dir, file_name="drone_feed.parquet")
+    stream = exactly_once(read_stream(spark, topic), "5 days")
     query = (
         stream.drop("headers").writeStream.format("parquet").option("path", str(tmp_path / "once"))
         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()

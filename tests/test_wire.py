@@ -53,7 +53,9 @@ def test_lenient_parse(spark, tmp_path):
         "PING 7",
         payload(long=...),
         payload(extra="x", fw="v2"),
-        json.dumps({"droneId": 3, "violationCode": 21, **{k: v for k, v in BASE.items() if k not in ("drone_id", "violation_code")}}),
+        json.dumps(
+            {"droneId": 3, "violationCode": 21, **{k: v for k, v in BASE.items() if k not in ("drone_id", "violation_code")}}
+        ),
         payload(plateState=" ny"),
     ]
     # Read back from files: the regression this guards against appears when
@@ -78,7 +80,9 @@ def test_strict_decode(spark):
     both = {**BASE, "droneId": 99}
     values = [
         payload(),
-        json.dumps({**{k: v for k, v in BASE.items() if k not in ("drone_id", "violation_code", "plateState")}, **camel}),
+        json.dumps(
+            {**{k: v for k, v in BASE.items() if k not in ("drone_id", "violation_code", "plateState")}, **camel}
+        ),
         json.dumps(both),
         payload(alert=None),
         payload(alert=1.5),
@@ -107,7 +111,8 @@ def test_strict_decode(spark):
 def test_encode_round_trip(spark):
     # Made-up plates holding a quote, a backslash and non-ASCII letters.
     odd = [
-        (1, "2024/01/02 08:00:05", 0.1, 1e-5, 1.0e7, 2.5, 0, 95.5, 101.25, 21, 'N"J', "A\\B", "Ñ1", "", "0", "é", "x"),
+        (1, "2024/01/02 08:00:05", 0.1, 1e-5, 1.0e7, 2.5, 0, 95.5, 101.25, 21,
+         'N"J', "A\\B", "Ñ1", "", "0", "é", "x"),
         (2, "t", None, 1.0, 2.0, 3.0, 0, 1.0, 2.0, -1, "NY", "P", "T", "C", "Y", "M", "B"),
         (None, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None),
     ]
