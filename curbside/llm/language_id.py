@@ -71,7 +71,7 @@ def gram_counts(text: str | None) -> Example | None:
 
 def _weighted(counts: Example, idf: np.ndarray) -> Example:
     """TF-IDF features of unit length."""
-    value = counts[1] * idf[counts[0]]
+    value = (counts[1] * idf[counts[0]]).astype(np.float32)
     return counts[0], value / np.sqrt(value @ value)
 
 
@@ -110,7 +110,7 @@ def _sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict(
             {
                 "lang": pa.array([lang for lang, _ in found], pa.string()),
-                "bucket": pa.array([c[0].astype("<i4").tobytes() for _, c in found], pa.binary()),
+                "bucket": pa.array([c[0].astype("<u2").tobytes() for _, c in found], pa.binary()),
                 "count": pa.array([c[1].astype("<i4").tobytes() for _, c in found], pa.binary()),
             }
         )
@@ -135,14 +135,14 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMode
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, training_rows / len(sizes) / n).otherwise(share)
     sample = labelled.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    rows = map_batches(sample, _sparse_counts, "lang string, bucket binary, count binary").toPandas()
-    if rows.empty:
+    rows = map_batches(sample, _sparse_counts, "lang string, bucket binary, count binary").toArrow()
+    if not rows.num_rows:
         return LanguageModel(None, idf)
     examples = [
-        _weighted((np.frombuffer(bucket, "<i4"), np.frombuffer(count, "<i4")), idf)
-        for bucket, count in zip(rows["bucket"], rows["count"])
+        _weighted((np.frombuffer(bucket, "<u2"), np.frombuffer(count, "<i4")), idf)
+        for bucket, count in zip(*(map(pa.Scalar.as_py, rows[c]) for c in ("bucket", "count")))
     ]
-    return LanguageModel(train(examples, rows["lang"].tolist(), BUCKETS), idf)
+    return LanguageModel(train(examples, rows["lang"].to_pylist(), BUCKETS), idf)
 
 
 def identify(df: DataFrame, model: LanguageModel) -> DataFrame:
