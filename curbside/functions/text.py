@@ -53,7 +53,7 @@ def plain_number_text(x: Column) -> Column:
     normal doubles they are the shortest and, among those, the closest to the
     value (Spark's own text is not always shortest before Java 19). Subnormal
     values below about 2.2e-308 may keep one digit more than needed. The
-    exponent form is then rewritten by moving the decimal point.
+    exponent form is then rewritten by moving the decimal point. Null gives null.
     """
     forms = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16, 17)]
     scientific = (
@@ -61,9 +61,17 @@ def plain_number_text(x: Column) -> Column:
         .when(forms[1].cast("double") == x, forms[1])
         .otherwise(forms[2])
     )
+    # Bound by a one-element transform, so the text is formatted once and not at every use.
+    rewritten = F.element_at(F.transform(F.array(scientific), _without_exponent), 1)
+    # Zero (either sign), NaN and the infinities keep Spark's own text.
+    special = (x == 0) | F.isnan(x) | (F.abs(x) == float("inf"))
+    return F.when(x.isNotNull(), F.when(special, x.cast("string")).otherwise(rewritten))
+
+
+def _without_exponent(scientific: Column) -> Column:
+    """Rewrite ``d.ddde+xx`` by moving the decimal point."""
     mantissa = F.substring_index(scientific, "e", 1)
     exponent = F.substring_index(scientific, "e", -1).cast("int")
-    negative = mantissa.startswith("-")
     unsigned = F.regexp_replace(mantissa, "^-", "")
     # Mantissa digits without the point; trailing zeros carry nothing.
     digits = F.regexp_replace(F.regexp_replace(unsigned, r"\.", ""), "0+$", "")
@@ -74,7 +82,4 @@ def plain_number_text(x: Column) -> Column:
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
     )
-    rewritten = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    # Zero (either sign), NaN and the infinities keep Spark's own text.
-    special = (x == 0) | F.isnan(x) | (F.abs(x) == float("inf"))
-    return F.when(special, x.cast("string")).otherwise(rewritten)
+    return F.concat(F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit("")), body)

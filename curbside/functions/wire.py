@@ -62,16 +62,26 @@ _VARIANT_KEYS = [
     if isinstance(dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)], T.StringType) or k in ALTERNATE_SPELLINGS
 ]
 
+# Spark reads the first JSON value of a text and ignores what follows. The strict passes therefore wrap
+# the payload, one as the only element of an array, the other as a field followed by another: no text
+# but a single value fits in both places.
 _VARIANT_SCHEMA = T.StructType(
-    [T.StructField(k, T.VariantType()) for k in _VARIANT_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
+    [
+        T.StructField("m", T.ArrayType(T.StructType([T.StructField(k, T.VariantType()) for k in _VARIANT_KEYS]))),
+        T.StructField(_CORRUPT, T.StringType()),
+    ]
 )
 
-_STRICT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+_TYPED_OPTIONS = {**_LENIENT_OPTIONS, "allowSingleQuotes": "false"}
 
 # Every key with the type of the message field it stands for.
 _TYPED_SCHEMA = T.StructType(
-    [T.StructField(k, dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)]) for k in _SPELLINGS]
-    + [T.StructField(_CORRUPT, T.StringType())]
+    [
+        T.StructField("m", T.StructType([T.StructField(k, dict(MESSAGE_FIELDS)[_WIRE_NAME.get(k, k)]) for k in _SPELLINGS])),
+        T.StructField("end", T.IntegerType()),
+        T.StructField(_CORRUPT, T.StringType()),
+    ]
 )
 
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -88,7 +98,8 @@ def parse_messages(records: DataFrame, value: str = "value", keep: Iterable[str]
     null, extra keys are ignored. A null, empty, truncated or non-object
     payload, or a numeric field holding a non-number, gives 17 nulls: Spark
     keeps the fields it could read, so they are blanked when the record is
-    flagged corrupt. ``keep`` names input columns to carry along.
+    flagged corrupt. Text after the first object is ignored, and single-quoted
+    text is read: the archive keeps whatever can be recovered. ``keep`` names input columns to carry along.
     """
     keep = list(keep)
     # Parsed behind a one-element explode, an optimizer barrier: a filter on a
@@ -140,8 +151,14 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     staged = records.select(
         *_keep(keep),
         payload.alias("_value"),
-        F.from_json(payload, _VARIANT_SCHEMA, _STRICT_OPTIONS).alias("_v"),
-        F.from_json(payload, _TYPED_SCHEMA, _LENIENT_OPTIONS).alias("_t"),
+        F.from_json(F.concat(F.lit('{"m":['), payload, F.lit("]}")), _VARIANT_SCHEMA, _STRICT_OPTIONS).alias("_a"),
+        F.from_json(F.concat(F.lit('{"m":'), payload, F.lit(',"end":1}')), _TYPED_SCHEMA, _TYPED_OPTIONS).alias("_b"),
+    ).select(
+        *_keep(keep),
+        "_value",
+        F.get("_a.m", F.lit(0)).alias("_v"),
+        F.col("_b.m").alias("_t"),
+        (F.col(f"_a.{_CORRUPT}").isNull() & (F.size("_a.m") == 1) & (F.col("_b.end") == 1)).alias("_single"),
     )
 
     valid, typed, problems = [], [], []
@@ -176,7 +193,7 @@ def decode_messages(records: DataFrame, value: str = "value", keep: Iterable[str
     all_valid = valid[0]
     for ok in valid[1:]:
         all_valid = all_valid & ok
-    unreadable = F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull()
+    unreadable = F.col("_v").isNull() | ~F.coalesce("_single", F.lit(False))
     is_object = F.col("_value").rlike(r"^\s*\{")
     # The problem text is only built for records that fail.
     error = (

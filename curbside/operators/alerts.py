@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ NOTIFICATION_HTML = (
     "&maptype=roadmap&format=png&visual_refresh=true"
     "&markers=size:mid%7Ccolor:0xff0000%7Clabel:%7C{lat},{long}'></body></html>"
 )
+NO_POSITION_HTML = "<html><body>The position of the drone is unknown.</body></html>"
 
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
@@ -130,7 +132,7 @@ def header_value(name: str) -> Column:
 
 def render_notifications(alerts: DataFrame, from_addr: str, to_addr: str, map_url: str) -> DataFrame:
     """One notification per decoded alert: addresses, subject, text and an HTML
-    map of the alert position. Extra columns of ``alerts`` are kept."""
+    map of the alert position, or a note that the position is unknown. Extra columns of ``alerts`` are kept."""
     html = fill_template(
         NOTIFICATION_HTML,
         {
@@ -145,7 +147,7 @@ def render_notifications(alerts: DataFrame, from_addr: str, to_addr: str, map_ur
         F.lit(to_addr).alias("to_addr"),
         F.lit(NOTIFICATION_SUBJECT).alias("subject"),
         F.lit(NOTIFICATION_TEXT).alias("text"),
-        html.alias("html"),
+        F.coalesce(html, F.lit(NO_POSITION_HTML)).alias("html"),
     )
 
 
@@ -154,20 +156,24 @@ def _describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {text}" if text else type(error).__name__
 
 
-def send_notifications(notifications: DataFrame, sender) -> DataFrame:
+def send_notifications(notifications: DataFrame, sender, delivery: str = "0") -> DataFrame:
     """Send every notification with ``sender`` on the executors and return the
     outbox: each row with ``status`` "sent" or "failed" and the failure text.
 
     ``sender`` is any picklable object with ``send(notification: dict)`` that
-    raises on failure; one failed send never stops the others.
+    raises on failure; one failed send never stops the others. Each notification
+    gets a ``message_id`` from ``delivery`` (the micro-batch), its task and its row, which
+    stays the same when the task or the batch is repeated.
     """
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row, task = 0, TaskContext.get().partitionId()
         for batch in batches:
             status, error = [], []
             for note in batch.to_dict("records"):
+                row += 1
                 try:
-                    sender.send(note)
+                    sender.send({**note, "message_id": f"{delivery}-{task}-{row}"})
                 except Exception as failure:
                     status.append("failed")
                     error.append(_describe(failure))

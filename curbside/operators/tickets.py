@@ -27,8 +27,19 @@ HISTORY_TELEMETRY = {
 
 
 def project_tickets(tickets: DataFrame) -> DataFrame:
-    """Keep the eight ticket columns a message is built from, by name."""
-    return tickets.select(*TICKET_MESSAGE_COLUMNS)
+    """Keep the eight ticket columns a message is built from, by name.
+
+    Header names may be written as in the export (``Plate ID``) or in snake case
+    (``plate_id``); case and outer spaces do not matter. Two columns that stand for the
+    same field raise ValueError.
+    """
+    named: dict[str, list[str]] = {}
+    for column in tickets.columns:
+        named.setdefault("_".join(column.lower().split()), []).append(column)
+    for field in TICKET_MESSAGE_COLUMNS:
+        if len(named.get(field, [])) > 1:
+            raise ValueError(f"several columns stand for {field}: {named[field]}")
+    return tickets.select(*[F.col(f"`{named.get(c, [c])[0]}`").alias(c) for c in TICKET_MESSAGE_COLUMNS])
 
 
 def ticket_violation_code(code: Column) -> Column:

@@ -2,17 +2,19 @@
 
 A sender has one method, ``send(notification)``, taking a dict with
 ``from_addr``, ``to_addr``, ``subject``, ``text`` and ``html`` (and
-``drone_id``), and raising on failure. Senders are pickled to the executors,
+``drone_id`` and ``message_id``, the same when a delivery is repeated), and
+raising on failure. Senders are pickled to the executors,
 so they hold only configuration; connections are opened lazily per worker.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 import smtplib
+import uuid
 from email.message import EmailMessage
 
+from pyarrow import fs
+
 
 def build_email(notification: dict) -> EmailMessage:
     """An RFC 5322 message with a plain-text and an HTML part."""
@@ -25,32 +27,27 @@ def build_email(notification: dict) -> EmailMessage:
     return mail
 
 
-_IDENTITY_FIELDS = ("drone_id", "from_addr", "to_addr", "subject", "text", "html")
-
-
 class SpoolSender:
     """Delivers by dropping each message as an ``.eml`` file into a pickup folder.
 
-    Many mail transfer agents collect such a folder. The file name is a hash
-    of the notification, so a retried task rewrites the same file instead of
-    queueing a second copy. The folder must be reachable from the executors.
+    Many mail transfer agents collect such a folder. The file is named after
+    the notification's ``message_id``, so equal notifications stay apart and a
+    repeated delivery rewrites its own file. The folder is an absolute path or
+    a URI that every executor can reach; a storage that cannot be reached
+    fails the send.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def send(self, notification: dict) -> None:
-        mail = build_email(notification).as_bytes()
-        # Named after the notification's content (the MIME boundary is random),
-        # so identical notifications, such as a replayed batch, share one file.
-        identity = "\x1f".join(str(notification.get(k)) for k in _IDENTITY_FIELDS)
-        name = hashlib.sha256(identity.encode("utf-8")).hexdigest()[:32]
-        os.makedirs(self.folder, exist_ok=True)
-        target = os.path.join(self.folder, f"{name}.eml")
-        partial = f"{target}.part-{os.getpid()}"
-        with open(partial, "wb") as handle:
-            handle.write(mail)
-        os.replace(partial, target)
+        storage, folder = fs.FileSystem.from_uri(self.folder)
+        storage.create_dir(folder, recursive=True)
+        target = f"{folder}/{notification.get('message_id') or uuid.uuid4().hex}.eml"
+        partial = f"{target}.{uuid.uuid4().hex}.part"
+        with storage.open_output_stream(partial) as handle:
+            handle.write(build_email(notification).as_bytes())
+        storage.move(partial, target)
 
 
 class SmtpSender:

@@ -53,8 +53,15 @@ class Topic:
         return self.bootstrap_servers is not None
 
     def _kafka_common(self) -> dict[str, str]:
+        """Options for Spark's Kafka connector.
+
+        Its own options are written in camel case (``minPartitions``) and pass unchanged; settings
+        of the Kafka client are all lower case (``security.protocol``) and take a prefix.
+        """
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
-        options.update({k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in self.kafka_options.items()})
+        for name, value in self.kafka_options.items():
+            own = name.startswith("kafka.") or name != name.lower()
+            options[name if own else f"kafka.{name}"] = value
         return options
 
 

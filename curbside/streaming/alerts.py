@@ -52,7 +52,7 @@ def deliver_alerts(
         try:
             good = batch.where(F.col("error").isNull())
             notes = render_notifications(good, from_addr, to_addr, map_url)
-            send_notifications(notes, sender).write.mode("overwrite").parquet(f"{outbox}/batch_id={batch_id}")
+            send_notifications(notes, sender, str(batch_id)).write.mode("overwrite").parquet(f"{outbox}/batch_id={batch_id}")
             if quarantine:
                 bad = batch.where(F.col("error").isNotNull()).select(
                     "topic", "partition", "offset", "key", "value", "error"

@@ -11,6 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbside.functions.wire import decode_messages
+from curbside.operators.alerts import render_notifications
+from curbside.operators.feeds import exactly_once, redelivered_records
+from curbside.operators.tickets import project_tickets, tickets_to_messages
 from curbside.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from curbside.sources.archive import scan_archive
 from curbside.sources.senders import SmtpSender, SpoolSender, build_email
@@ -117,9 +120,47 @@ def test_senders(tmp_path):
     mail = build_email(note)
     assert mail["Subject"] == "Alert" and mail.is_multipart()
     spool = SpoolSender(str(tmp_path / "spool"))
-    spool.send(note)
-    spool.send(note)
-    assert len(os.listdir(tmp_path / "spool")) == 1
+    # Equal notifications are mails of their own; a repeated delivery replaces its mail.
+    for message_id in ("0-0-1", "0-0-2", "0-0-2"):
+        spool.send({**note, "message_id": message_id})
+    assert sorted(os.listdir(tmp_path / "spool")) == ["0-0-1.eml", "0-0-2.eml"]
+    with pytest.raises(Exception):
+        SpoolSender(f"nosuch://{tmp_path}/other").send(note)
+    assert os.listdir(tmp_path) == ["spool"]
     smtp = SmtpSender("smtp.example.org")
     smtp._client = object()
     assert pickle.loads(pickle.dumps(smtp))._client is None
+
+
+def test_kafka_options():
+    topic = Topic.kafka("t", "broker:9092", minPartitions="64", groupIdPrefix="desk", **{"security.protocol": "SSL"})
+    assert topic._kafka_common() == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "minPartitions": "64",
+        "groupIdPrefix": "desk",
+        "kafka.security.protocol": "SSL",
+    }
+
+
+def test_records_without_a_position_are_distinct(spark, tmp_path):
+    topic = Topic.files("DroneStream", str(tmp_path / "topic"))
+    publish(spark.createDataFrame([("1", "same")] * 7, "key string, value string"), topic)
+    published = read_batch(spark, topic)
+    assert exactly_once(published).count() == 7
+    assert redelivered_records(published).count() == 0
+
+
+def test_export_headers(spark):
+    header = ["Violation Code", "Plate ID", "Registration State ", "Plate Type", "Vehicle Body Type", "Vehicle Make",
+              "Vehicle Color", "Vehicle Year"]
+    # A made-up ticket.
+    tickets = spark.createDataFrame([("21", "AB1", "NY", "PAS", "SUBN", "FORD", "RED", "2010")], header)
+    message = tickets_to_messages(tickets).first()
+    assert (message.violation_code, message.plateId, message.plateState, message.vehicleColor) == (21, "AB1", "NY", "RED")
+    with pytest.raises(ValueError, match="plate_id"):
+        project_tickets(tickets.withColumn("plate_id", tickets["`Plate ID`"]))
+
+
+def test_notification_without_position(spark):
+    alert = spark.createDataFrame([(1, None, 2.0)], "drone_id int, lat double, long double")
+    assert "unknown" in render_notifications(alert, "a@example.org", "b@example.org", "https://maps.example.org").first().html

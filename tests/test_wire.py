@@ -93,6 +93,15 @@ def test_strict_decode(spark):
         "{not json",
         "[1, 2]",
         None,
+        payload() + " junk",
+        payload() + payload(),
+        payload() + "}",
+        payload() + "]",
+        payload() + ',"x":1',
+        payload() + "," + payload(),
+        payload() + '],"x":[1',
+        payload().replace('"', "'"),
+        payload() + " \n",
     ]
     rows = decode_messages(records(spark, values), keep=["offset"]).orderBy("offset").collect()
     assert rows[0].error is None and rows[0].lat == 95.5
@@ -100,7 +109,8 @@ def test_strict_decode(spark):
     assert rows[1].plateState == "PA"
     assert rows[2].drone_id == 3
     assert rows[6].error is None and rows[6].battery == 80.0
-    for bad in range(3, 12):
+    assert rows[20].error is None
+    for bad in range(3, 20):
         if bad == 6:
             continue
         assert rows[bad].error, bad
