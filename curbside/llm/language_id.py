@@ -139,8 +139,8 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMode
     if not rows.num_rows:
         return LanguageModel(None, idf)
     examples = [
-        _weighted((np.frombuffer(bucket, "<u2"), np.frombuffer(count, "<i4")), idf)
-        for bucket, count in zip(*(map(pa.Scalar.as_py, rows[c]) for c in ("bucket", "count")))
+        _weighted((np.frombuffer(bucket.as_py(), "<u2"), np.frombuffer(count.as_py(), "<i4")), idf)
+        for bucket, count in zip(rows["bucket"], rows["count"])
     ]
     return LanguageModel(train(examples, rows["lang"].to_pylist(), BUCKETS), idf)
 
