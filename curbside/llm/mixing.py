@@ -74,7 +74,7 @@ def mix(df: DataFrame, labels: DataFrame, shares: dict[str, float] = SHARES, spa
     """
     named = labels.select("doc_id", domain().alias("class")).filter("class is not null")
     first = next(iter(shares))
-    model = fit(df.select("doc_id", "text").join(named, "doc_id"), otherwise=first)
+    model = fit(df, named, otherwise=first)
     members = written(classify(df.select(row_key().alias("key"), "text"), model), "domain-posteriors")
     place = model.classes.index(first) if first in model.classes else 0
     own = members.agg(F.sum(F.col("n_words") * F.col("posterior")[place])).first()[0] or 0.0

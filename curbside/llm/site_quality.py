@@ -79,7 +79,7 @@ def score_quality(df: DataFrame, labels: DataFrame, levels: list[str]) -> DataFr
     and ``kept`` (``quality`` is one half or more). Texts that are null or empty are judged as texts without words.
     """
     known = labels.select("doc_id", F.when(F.col("good"), "good").when(~F.col("good"), "bad").alias("class"))
-    model = fit(df.select("doc_id", "text").join(known.filter("class is not null"), "doc_id"), otherwise="good")
+    model = fit(df, known, otherwise="good")
     good = F.col("posterior")[model.classes.index("good")] if "good" in model.classes else F.lit(0.0)
     judged = classify(df.select("doc_id", *levels, "text"), model)
     scored = written(judged.select("doc_id", *levels, good.alias("chance")), "quality-evidence")

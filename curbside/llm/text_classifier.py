@@ -65,19 +65,22 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(features, pa.list_(pa.string()))], ["class", "features"])
 
 
-def fit(labelled: DataFrame, otherwise: str, training_rows: int = TRAINING_ROWS) -> TextClassifier:
-    """Learn to predict ``class`` (string) from ``text``; rows without a class teach nothing.
+def fit(docs: DataFrame, labels: DataFrame, otherwise: str, training_rows: int = TRAINING_ROWS) -> TextClassifier:
+    """Learn to predict the ``class`` (string) that ``labels`` gives a ``doc_id`` from the ``text`` in ``docs``.
 
-    If no row has a class, every text is predicted to be of class ``otherwise``.
+    Rows without a class teach nothing; if there is no other, every text is predicted to be of class
+    ``otherwise``. The labels are sampled before the join, so that the texts need not be shuffled.
     """
-    labelled = labelled.select("text", "class").filter(F.col("class").isNotNull())
+    labelled = labels.select("doc_id", "class").filter(F.col("class").isNotNull())
     sizes = {r["class"]: r["count"] for r in labelled.groupBy("class").count().collect()}
     if not sizes:
         return TextClassifier([otherwise], {}, 1.0)
     share = F.lit(0.0)
     for name, n in sizes.items():
         share = F.when(F.col("class") == name, training_rows / len(sizes) / n).otherwise(share)
-    sample = labelled.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    # The limit only binds if ids repeat a lot; it bounds what is broadcast.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(2 * training_rows)), "doc_id")
     table = map_batches(sample, _features, "class string, features array<string>").toArrow().sort_by("class")
     labels, rows = table["class"].to_pylist(), table["features"].to_pylist()
     if not rows:
