@@ -9,10 +9,11 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside.functions.text import plain_number_text
 from curbside.functions.wire import decode_messages
-from curbside.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
+from curbside.schema import OUTBOX_COLUMNS
 from curbside.session import ship_package
 
 # Audit line texts printed by the router and the notifier for each message;
@@ -156,14 +157,14 @@ def _describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {text}" if text else type(error).__name__
 
 
-def send_notifications(notifications: DataFrame, sender, delivery: str = "0") -> DataFrame:
-    """Send every notification with ``sender`` on the executors and return the
-    outbox: each row with ``status`` "sent" or "failed" and the failure text.
+def send_each(notifications: DataFrame, sender, delivery: str = "0") -> DataFrame:
+    """Send every notification with ``sender`` on the executors and return each row with
+    ``status`` "sent" or "failed" and the failure text in ``error``.
 
     ``sender`` is any picklable object with ``send(notification: dict)`` that
     raises on failure; one failed send never stops the others. Each notification
-    gets a ``message_id`` from ``delivery`` (the micro-batch), its task and its row, which
-    stays the same when the task or the batch is repeated.
+    without a column ``message_id`` gets one from ``delivery`` (the micro-batch), its task and its
+    row, which stays the same when the task or the batch is repeated.
     """
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,14 +174,20 @@ def send_notifications(notifications: DataFrame, sender, delivery: str = "0") ->
             for note in batch.to_dict("records"):
                 row += 1
                 try:
-                    sender.send({**note, "message_id": f"{delivery}-{task}-{row}"})
+                    sender.send({"message_id": f"{delivery}-{task}-{row}", **note})
                 except Exception as failure:
                     status.append("failed")
                     error.append(_describe(failure))
                 else:
                     status.append("sent")
                     error.append(None)
-            yield batch.assign(status=status, error=error)[OUTBOX_COLUMNS]
+            yield batch.assign(status=status, error=error)
 
     ship_package(notifications.sparkSession)
-    return notifications.select(*OUTBOX_COLUMNS[:6]).mapInPandas(deliver, OUTBOX_SCHEMA)
+    outcome = [T.StructField("status", T.StringType()), T.StructField("error", T.StringType())]
+    return notifications.mapInPandas(deliver, T.StructType([*notifications.schema.fields, *outcome]))
+
+
+def send_notifications(notifications: DataFrame, sender, delivery: str = "0") -> DataFrame:
+    """Send every rendered notification (see ``send_each``) and return the outbox."""
+    return send_each(notifications.select(*OUTBOX_COLUMNS[:6]), sender, delivery)

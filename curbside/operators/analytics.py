@@ -91,6 +91,16 @@ def distinct_plates_by_state(messages: DataFrame, relative_error: float = 0.01)
     )
 
 
+def _latest_first(ts: Column, battery: Column) -> Column:
+    """A number that is larger for later times and, at equal times, for lower batteries (null last).
+
+    Unlike a struct it has a fixed width, so Spark can keep its maximum in a hash aggregate.
+    """
+    seconds = F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    charge = F.coalesce(F.greatest(F.least(battery, F.lit(1e6)), F.lit(-1e6)), F.lit(2e6))
+    return (seconds * 10_000_000).cast("decimal(34,12)") - charge.cast("decimal(34,12)")
+
+
 def drone_last_seen(messages: DataFrame) -> DataFrame:
     """Per live drone, its latest valid message time and the state it reported then.
 
@@ -104,29 +114,21 @@ def drone_last_seen(messages: DataFrame) -> DataFrame:
         "drone_id",
         parse_event_time(F.col("timestamp")).alias("_ts"),
         is_ticketable().alias("_ticketable"),
-        (-F.col("battery")).alias("_neg_battery"),
+        "battery",
         "lat",
         "long",
     )
-    # Untimed messages stay in but are ignored by every aggregate (a null time
-    # sorts below any time), so each time is parsed once; drones with no
-    # timed message at all are dropped afterwards.
-    timed = F.col("_ts").isNotNull()
-    latest = F.when(timed, F.struct(F.col("_ts").alias("ts"), "_neg_battery", "lat", "long"))
-    grouped = live.groupBy("drone_id").agg(
-        F.max(latest).alias("_last"),
+    # Untimed messages stay in but are ignored by every aggregate (their order is
+    # null), so each time is parsed once; drones with no timed message at all are
+    # dropped afterwards.
+    ordered = live.withColumn("_order", _latest_first(F.col("_ts"), F.col("battery")))
+    grouped = ordered.groupBy("drone_id").agg(
+        F.max("_ts").alias("last_seen"),
+        *[F.max_by(c, "_order").alias(c) for c in ("battery", "lat", "long")],
         F.count("_ts").alias("n_messages"),
-        F.count_if(timed & F.col("_ticketable")).cast("long").alias("n_violations"),
-    ).where(F.col("_last").isNotNull())
-    return grouped.select(
-        "drone_id",
-        F.col("_last.ts").alias("last_seen"),
-        (-F.col("_last._neg_battery")).alias("battery"),
-        F.col("_last.lat").alias("lat"),
-        F.col("_last.long").alias("long"),
-        "n_messages",
-        "n_violations",
+        F.count_if(F.col("_ts").isNotNull() & F.col("_ticketable")).cast("long").alias("n_violations"),
     )
+    return grouped.where(F.col("last_seen").isNotNull())
 
 
 def top_k(counts: DataFrame, key: str, n: str, k: int) -> DataFrame:

@@ -143,6 +143,25 @@ def tickets_by_date_hour(tickets: DataFrame) -> DataFrame:
     return counts.where(F.col("issue_date").isNotNull() & F.col("hour").isNotNull())
 
 
+def patrol_schedule(tickets: DataFrame, k: int = 10) -> DataFrame:
+    """The k streets with the most distinct tickets for each weekday (1 Monday to 7 Sunday) and hour.
+
+    Blank streets and invalid dates or times are left out; ties go to the first street by name.
+    """
+    named = tickets.where(F.col("street_name").rlike(r"\S")).select(
+        (F.weekday(issue_date(F.col("issue_date"))) + 1).alias("weekday"),
+        violation_hour(F.col("violation_time")).cast("int").alias("hour"),
+        street(F.col("street_name")).alias("street"),
+        "summons_number",
+    )
+    counts = _distinct_tickets(named.groupBy("weekday", "hour", "street"))
+    counts = counts.where(F.col("weekday").isNotNull() & F.col("hour").isNotNull())
+    # Filtering on the rank lets every task drop all but its own k streets of an hour before the shuffle.
+    place = F.row_number().over(Window.partitionBy("weekday", "hour").orderBy(F.col("n_tickets").desc(), "street"))
+    ranked = counts.withColumn("rank", place).where(F.col("rank") <= k)
+    return ranked.select("weekday", "hour", "rank", "street", "n_tickets")
+
+
 def repeat_offender_plates(tickets: DataFrame, k: int = 20) -> DataFrame:
     """The k (plate, state) pairs with the most distinct tickets.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators import analytics, messages as ops
+from curbside.operators import analytics, messages as ops, stations
 from curbside.plans.tables import load_messages
 
 _VIOLATION = "violation_code IS NOT NULL AND violation_code <> -1"
@@ -248,3 +248,8 @@ def export_camel_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def drone_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per live drone: latest message time, battery and position then, message and violation counts."""
     return analytics.drone_last_seen(load_messages(spark, data_dir))
+
+
+def drone_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten places to station drones, close to the violations that live drones found."""
+    return stations.drone_stations(load_messages(spark, data_dir), k=10)

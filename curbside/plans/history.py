@@ -136,6 +136,28 @@ GROUP BY issue_date, hour
 """
 
 
+def patrol_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to send drones when: the ten streets with the most tickets per weekday and hour."""
+    return tk.patrol_schedule(_tickets(spark, data_dir), k=10)
+
+
+PATROL_SCHEDULE_SQL = r"""
+SELECT weekday, hour, CAST(row_number() OVER (PARTITION BY weekday, hour ORDER BY n_tickets DESC, street) AS INTEGER) AS rank,
+       street, n_tickets
+FROM (SELECT CAST(isodow(CAST(try_strptime(issue_date, '%m/%d/%Y') AS DATE)) AS INTEGER) AS weekday,
+             CAST(CAST(substr(violation_time, 1, 2) AS INTEGER) % 12
+                  + CASE WHEN substr(violation_time, 5, 1) = 'P' THEN 12 ELSE 0 END AS INTEGER) AS hour,
+             upper(regexp_replace(street_name, '^\s+|\s+$', '', 'g')) AS street,
+             CAST(count(DISTINCT summons_number) AS BIGINT) AS n_tickets
+      FROM ticket_history
+      WHERE regexp_full_match(issue_date, '\d{2}/\d{2}/\d{4}')
+        AND regexp_full_match(violation_time, '(0[1-9]|1[0-2])[0-5]\d[AP]')
+      GROUP BY ALL)
+WHERE weekday IS NOT NULL AND street <> ''
+QUALIFY rank <= 10
+"""
+
+
 def repeat_offender_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty (plate, state) pairs with the most tickets."""
     return tk.repeat_offender_plates(_tickets(spark, data_dir), k=20)

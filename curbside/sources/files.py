@@ -33,18 +33,24 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
 def newest_numbered_folder(
-    spark: SparkSession, path: str, prefix: str, before: int | None = None
+    spark: SparkSession, path: str, prefix: str, before: int | None = None, marker: str = "_SUCCESS"
 ) -> tuple[int, str] | None:
     """The committed sub-folder ``<prefix><n>`` of ``path`` with the largest n
     (below ``before`` if given), as ``(n, full path)``; None if there is none.
 
-    A folder counts as committed once Spark's ``_SUCCESS`` marker is in it.
+    A folder counts as committed once the file ``marker`` is in it, by default the one that Spark writes.
     """
     for number, folder in numbered_children(spark, path, prefix):
         if before is not None and number >= before:
             continue
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+        if path_exists(spark, f"{folder}/{marker}"):
             return number, folder
     return None
 

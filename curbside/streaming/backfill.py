@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.messages import encode_messages
-from curbside.operators.tickets import tickets_to_messages
+from curbside.operators.tickets import project_tickets, tickets_to_messages
 from curbside.sources.tickets import scan_tickets
 from curbside.sources.topics import Topic, publish, read_stream
 from curbside.streaming.archive import archive_stream
@@ -24,6 +26,16 @@ def backfill_tickets(spark: SparkSession, csv_path: str, topic: Topic) -> None:
     publish(encode_messages(messages), topic)
 
 
+def backfill_exports(spark: SparkSession, csv_paths: list[str], topic: Topic) -> None:
+    """Publish one message per ticket of several exports, whose headers may differ in order and extent.
+
+    Every file's columns are bound by its own header. A file that lacks a needed column, or has it
+    twice, raises an error before anything is published.
+    """
+    exports = [project_tickets(scan_tickets(spark, path)) for path in csv_paths]
+    publish(encode_messages(tickets_to_messages(reduce(DataFrame.unionByName, exports))), topic)
+
+
 def history_to_archive(
     spark: SparkSession,
     csv_path: str,

@@ -16,6 +16,7 @@ CASES = [
     (hs.top_states_with_history, hs.TOP_STATES_WITH_HISTORY_SQL),
     (hs.top_streets, hs.TOP_STREETS_SQL),
     (hs.tickets_by_date_hour, hs.TICKETS_BY_DATE_HOUR_SQL),
+    (hs.patrol_schedule, hs.PATROL_SCHEDULE_SQL),
     (hs.repeat_offender_plates, hs.REPEAT_OFFENDER_PLATES_SQL),
 ]
 
