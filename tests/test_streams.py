@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from curbside.functions.wire import decode_messages, parse_messages
 from curbside.operators import analytics
 from curbside.plans import streams as plans
-from curbside.schema import RECORD_COLUMNS
+from curbside.schema import MESSAGE_COLUMNS, RECORD_COLUMNS
 from curbside.sources.archive import scan_archive
 from curbside.sources.topics import Topic, read_batch, read_stream
 from curbside.streaming import alerts as alert_streams
@@ -25,6 +29,55 @@ def _bag(df):
     return as_bag(tuple(r) for r in df.collect())
 
 
+_WHOLE_NUMBERS = ("drone_id", "alert", "violation_code")
+_NUMBERS = ("battery", "altitude", "temperature", "speed", "lat", "long")
+
+
+def _archived(value: str | None) -> tuple:
+    """The 17 fields of a payload as the archive keeps them, worked out without Spark."""
+    nothing = (None,) * len(MESSAGE_COLUMNS)
+    try:
+        message = json.loads(value or "")
+    except ValueError:
+        return nothing
+    if not isinstance(message, dict):
+        return nothing
+    for names, kinds in ((_WHOLE_NUMBERS, int), (_NUMBERS, (int, float))):
+        if any(not isinstance(message[n], kinds) for n in names if message.get(n) is not None):
+            return nothing
+    fields = {**message, **{n: float(message[n]) for n in _NUMBERS if message.get(n) is not None}}
+    return tuple(fields.get(name) for name in MESSAGE_COLUMNS)
+
+
+def _archived_feed(spark, folder) -> list[dict]:
+    values = _feed(spark, folder).select("value").collect()
+    return [dict(zip(MESSAGE_COLUMNS, _archived(r.value))) for r in values]
+
+
+def _ten_minutes(text: str | None) -> tuple | None:
+    """Start and end of the ten-minute window of a message time, or None."""
+    try:
+        time = datetime.strptime(text or "", "%Y/%m/%d %H:%M:%S")
+    except ValueError:
+        return None
+    start = time.replace(minute=time.minute // 10 * 10, second=0)
+    return start, start + timedelta(minutes=10)
+
+
+def _windows(messages: list[dict], key: str) -> list[tuple]:
+    counts = Counter((_ten_minutes(m["timestamp"]), m[key]) for m in messages)
+    return as_bag((*window, group, n) for (window, group), n in counts.items() if window)
+
+
+def test_archive_and_windows_against_plain_python(spark, odd_dir):
+    messages = _archived_feed(spark, odd_dir)
+    assert _bag(plans.archive_feed(spark, odd_dir)) == as_bag(tuple(m.values()) for m in messages)
+    ticketable = [m for m in messages if m["violation_code"] not in (None, -1, 100)]
+    assert _bag(plans.violations_per_window_stream(spark, odd_dir)) == _windows(ticketable, "plateState")
+    alerts = [m for m in messages if m["alert"]]
+    assert _bag(plans.alerts_by_window_stream(spark, odd_dir)) == _windows(alerts, "drone_id")
+
+
 def test_archive_keeps_every_record(spark, odd_dir):
     got = plans.archive_feed(spark, odd_dir)
     assert _bag(got) == _bag(parse_messages(_feed(spark, odd_dir)))
