@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.ftrl import Classifier, Example, train
-from curbside.llm.work import documents, map_batches
+from curbside.llm.work import balanced_sample, documents, map_batches
 
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
@@ -130,11 +130,7 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMode
     document_frequency = np.zeros(BUCKETS)
     document_frequency[list(seen)] = list(seen.values())
     idf = np.log((1.0 + n_docs) / (1.0 + document_frequency)) + 1.0
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, training_rows / len(sizes) / n).otherwise(share)
-    sample = labelled.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    sample = balanced_sample(labelled, "lang", training_rows)
     rows = map_batches(sample, _sparse_counts, "lang string, bucket binary, count binary").toArrow()
     if not rows.num_rows:
         return LanguageModel(None, idf)

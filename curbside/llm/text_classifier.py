@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.ftrl import softmax, train
-from curbside.llm.work import map_batches
+from curbside.llm.work import balanced_sample, map_batches
 
 # At most about this many labelled documents train a classifier, spread evenly over the classes.
 TRAINING_ROWS = 6_000
@@ -62,26 +62,23 @@ class TextClassifier:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = [sorted(text_features(text.as_py())[0]) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(features, pa.list_(pa.string()))], ["class", "features"])
+        columns = [batch.column("doc_id"), batch.column("class"), pa.array(features, pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "class", "features"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, otherwise: str, training_rows: int = TRAINING_ROWS) -> TextClassifier:
     """Learn to predict the ``class`` (string) that ``labels`` gives a ``doc_id`` from the ``text`` in ``docs``.
 
     Rows without a class teach nothing; if there is no other, every text is predicted to be of class
-    ``otherwise``. The labels are sampled before the join, so that the texts need not be shuffled.
+    ``otherwise``. The labels are sampled before the join, so that the texts need not be shuffled. An id that
+    several documents share teaches once.
     """
     labelled = labels.select("doc_id", "class").filter(F.col("class").isNotNull())
-    sizes = {r["class"]: r["count"] for r in labelled.groupBy("class").count().collect()}
-    if not sizes:
-        return TextClassifier([otherwise], {}, 1.0)
-    share = F.lit(0.0)
-    for name, n in sizes.items():
-        share = F.when(F.col("class") == name, training_rows / len(sizes) / n).otherwise(share)
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    # The limit only binds if ids repeat a lot; it bounds what is broadcast.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(2 * training_rows)), "doc_id")
-    table = map_batches(sample, _features, "class string, features array<string>").toArrow().sort_by("class")
+    # The limit only binds if the classes are many; it bounds what is broadcast.
+    chosen = balanced_sample(labelled, "class", training_rows).limit(2 * training_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    table = map_batches(sample, _features, f"doc_id {id_type}, class string, features array<string>").toArrow().sort_by("doc_id")
     labels, rows = table["class"].to_pylist(), table["features"].to_pylist()
     if not rows:
         return TextClassifier([otherwise], {}, 1.0)

@@ -42,3 +42,12 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     null and repeated ids too (nulls inside a struct compare equal).
     """
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+
+
+def balanced_sample(df: DataFrame, class_column: str, rows: int) -> DataFrame:
+    """About ``rows`` random rows, equally many of each class; classes with fewer stay whole.
+
+    Every row is drawn on its own, so copies of one row are no more likely to all be in or out.
+    """
+    sizes = {r[class_column]: r["count"] for r in df.groupBy(class_column).count().collect()}
+    return df.sampleBy(class_column, {name: min(1.0, rows / len(sizes) / n) for name, n in sizes.items()}, seed=0)
