@@ -44,19 +44,23 @@ def text_features(text: str | None) -> tuple[set[str], int]:
 
 @dataclass
 class TextClassifier:
-    """Class scores of the features that matter."""
+    """Class scores of the features that matter: ``places`` names each one's row in ``weights``."""
 
     classes: list[str]
-    weights: dict[str, np.ndarray]
-    temperature: float
+    places: dict[str, int]
+    weights: np.ndarray
+    temperature: float = 1.0
+
+    @classmethod
+    def constant(cls, name: str) -> TextClassifier:
+        """A classifier that knows one class only."""
+        return cls([name], {}, np.zeros((0, 1)))
 
     def predict(self, text: str | None) -> tuple[np.ndarray, int]:
         """Probability of every class and the number of words."""
         features, n_words = text_features(text)
-        scores = np.zeros(len(self.classes))
-        for feature in self.weights.keys() & features:
-            scores = scores + self.weights[feature]
-        return softmax(scores / self.temperature), n_words
+        rows = sorted(map(self.places.__getitem__, self.places.keys() & features))
+        return softmax(self.weights[rows].sum(0) / self.temperature), n_words
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ def fit(docs: DataFrame, labels: DataFrame, otherwise: str, training_rows: int =
     table = map_batches(sample, _features, f"doc_id {id_type}, class string, features array<string>").toArrow().sort_by("doc_id")
     labels, rows = table["class"].to_pylist(), table["features"].to_pylist()
     if not rows:
-        return TextClassifier([otherwise], {}, 1.0)
+        return TextClassifier.constant(otherwise)
     seen = Counter(feature for row in rows for feature in row)
     words = sorted(w for w, n in seen.items() if n >= min(LEAST_DOCUMENTS, len(rows)))
     place = {w: i for i, w in enumerate(words)}
@@ -90,8 +94,10 @@ def fit(docs: DataFrame, labels: DataFrame, otherwise: str, training_rows: int =
         index = np.array([place[w] for w in row if w in place], np.int64)
         examples.append((index, np.ones(len(index))))
     model = train(examples, labels, len(words), epochs=6, rate=0.1, l1=0.5, l2=0.1)
-    weights = {w: model.weights[i] for w, i in place.items() if model.weights[i].any()}
-    return TextClassifier(model.classes, weights, model.temperature)
+    useful = np.flatnonzero(model.weights.any(1))
+    return TextClassifier(
+        model.classes, {words[i]: k for k, i in enumerate(useful)}, model.weights[useful].astype(np.float64), model.temperature
+    )
 
 
 def classify(df: DataFrame, model: TextClassifier) -> DataFrame:
