@@ -23,8 +23,12 @@ LEAST_COSINE = 0.98
 # Pivots that describe a vector, and how many of them a candidate pair shares.
 NEAREST = 8
 SHARED = 4
-# The index is fitted on this many vectors: the square root of their number within these bounds.
+# The index has up to this many pivots: the square root of the number of vectors within these bounds.
 PIVOT_BOUNDS = (32, 4_096)
+# Pivots lie at least so many times the angle of the weakest link apart. They are chosen from a sample this many
+# times their number, so that a large group of near copies leaves enough others.
+PIVOT_GAP = 3
+SAMPLE = 4
 # Vectors of a list that are compared at a time.
 BLOCK = 1_024
 
@@ -38,6 +42,23 @@ def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
+def _apart(sample: np.ndarray, n: int, least_cosine: float) -> np.ndarray:
+    """Up to ``n`` pivots from a sample of unit vectors in random order, no two of them near each other.
+
+    Among pivots of one group of near copies, the small differences between the copies would decide
+    which are nearest, and linked vectors would share too few.
+    """
+    limit = math.cos(min(PIVOT_GAP * math.acos(min(least_cosine, 1.0)), math.pi))
+    pivots, found = np.empty((min(n, len(sample)), sample.shape[1])), 0
+    for vector in sample:
+        if found == len(pivots):
+            break
+        if not (pivots[:found] @ vector >= limit).any():
+            pivots[found] = vector
+            found += 1
+    return pivots[:found]
+
+
 def _describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``nearest``, the numbers of the nearest pivots in order."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
@@ -52,7 +73,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return map_batches(vectors, step, "row long, class string, vector array<double>, nearest array<int>")
 
 
-def _verify(x: dict, y: dict, pivot: int, same: bool, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _verify(x: dict, y: dict, pivot: int, same: bool, least_shared: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Verified links between two blocks of one pivot's list.
 
     Returns the linked rows, for each a row that stands for its group here, and its number of links. A
@@ -60,7 +81,7 @@ def _verify(x: dict, y: dict, pivot: int, same: bool, least_cosine: float) -> tu
     """
     shared = x["member"] @ y["member"].T
     earlier = x["member"][:, :pivot] @ y["member"][:, :pivot].T
-    found = (shared >= SHARED) & (earlier == 0) & (x["unit"] @ y["unit"].T >= least_cosine)
+    found = (shared >= least_shared) & (earlier == 0) & (x["unit"] @ y["unit"].T >= least_cosine)
     if same:
         found = np.triu(found, 1)
     a, b = np.nonzero(found)
@@ -80,11 +101,13 @@ def vector_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     """
     n = vectors.count()
     n_pivots = min(max(math.isqrt(n), PIVOT_BOUNDS[0]), PIVOT_BOUNDS[1])
-    sample = vectors.orderBy(F.xxhash64("row"), "row").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
-    pivots = _matrix(sample, max([len(v) for v in sample], default=1))
+    sample = vectors.orderBy(F.xxhash64("row"), "row").limit(SAMPLE * n_pivots).select("vector").toArrow()["vector"].combine_chunks()
+    pivots = _apart(_matrix(sample, max([len(v) for v in sample], default=1)), n_pivots, least_cosine)
+    n_pivots = len(pivots)
+    n_nearest, least_shared = min(NEAREST, n_pivots), min(SHARED, n_pivots)
     described = written(_describe(vectors, pivots), "described-vectors")
-    # A pair that shares SHARED pivots meets in the first NEAREST - SHARED + 1 lists of both.
-    lists = F.slice(F.array_sort("nearest"), 1, NEAREST - SHARED + 1)
+    # A pair that shares enough pivots meets in the first n_nearest - least_shared + 1 lists of both.
+    lists = F.slice(F.array_sort("nearest"), 1, n_nearest - least_shared + 1)
     listed = described.select("row", "class", "nearest", "vector", F.explode(lists).alias("pivot"))
     sizes = described.select("class", F.explode(lists).alias("pivot")).groupBy("class", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
     member = F.struct("row", "nearest", "vector")
@@ -108,7 +131,7 @@ def vector_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
         for batch in batches:
             for pivot, same, x, y in zip(*batch.columns):
                 width = len(x.values.field("vector")[0])
-                row, other, links = _verify(unpack(x, width), unpack(y, width), pivot.as_py(), same.as_py(), least_cosine)
+                row, other, links = _verify(unpack(x, width), unpack(y, width), pivot.as_py(), same.as_py(), least_shared, least_cosine)
                 yield pa.RecordBatch.from_pydict({"row": row, "other": other, "links": links})
 
     return map_batches(pairs, step, "row long, other long, links long")
