@@ -28,7 +28,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out poor and toxic documents to the wanted shares of tokens."""
+    """Drop toxic documents and thin out poor ones to the wanted share of tokens."""
     return mixing.keep_mixed(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 

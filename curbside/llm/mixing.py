@@ -18,6 +18,9 @@ from curbside.llm.work import documents, row_key, written
 # Wanted shares of the training tokens. The total leaves every clean document in, with a little to spare.
 SHARES = {"clean": 0.94, "poor": 0.03, "toxic": 0.03}
 SPARE = 1.1
+# Chance of belonging to an unwanted domain from which on a document is dropped. Well below one half, since an
+# unwanted document that stays does more harm than a good one that goes.
+LEAST_UNWANTED = 0.2
 STEPS = 15
 # Largest miss of a target, as a share of all wanted tokens.
 TOLERANCE = 1e-3
@@ -64,13 +67,14 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     return _rate(steps)
 
 
-def mix(df: DataFrame, labels: DataFrame, shares: dict[str, float] = SHARES, spare: float = SPARE) -> DataFrame:
+def mix(df: DataFrame, labels: DataFrame, shares: dict[str, float] = SHARES, spare: float = SPARE, unwanted: str | None = None) -> DataFrame:
     """Rates of all rows of ``df`` (columns ``doc_id`` and ``text``).
 
     Returns ``key`` (see ``row_key``), ``n_words``, ``domain`` (the likeliest), ``posterior`` (per domain, in
     alphabetical order), ``rate`` and ``kept``: a document is kept with its rate as probability, always from one
     on. The choice hangs on the row's own hash. ``shares`` names every domain of ``labels``; the token total is
     ``spare`` times what fills the share of the first one with all it has. Empty texts count no tokens.
+    Documents that may well belong to the domain ``unwanted`` get the rate zero, whatever its share.
     """
     named = labels.select("doc_id", domain().alias("class")).filter("class is not null")
     first = next(iter(shares))
@@ -80,6 +84,8 @@ def mix(df: DataFrame, labels: DataFrame, shares: dict[str, float] = SHARES, spa
     own = members.agg(F.sum(F.col("n_words") * F.col("posterior")[place])).first()[0] or 0.0
     total = spare * own / shares[first]
     rate = fit_rates(members, [total * shares[c] for c in model.classes])
+    if unwanted in model.classes:
+        rate = F.when(F.col("posterior")[model.classes.index(unwanted)] < LEAST_UNWANTED, rate).otherwise(0.0)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
     chance = F.pmod(F.xxhash64("key", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return members.select(
@@ -101,6 +107,6 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the mix keeps, each once, columns unchanged."""
-    kept = mix(docs, labels).filter("kept").select(F.col("key").alias("_key")).distinct()
+    """The documents that the mix keeps, each once and none that seem toxic, columns unchanged."""
+    kept = mix(docs, labels, unwanted="toxic").filter("kept").select(F.col("key").alias("_key")).distinct()
     return docs.withColumn("_key", row_key()).join(kept, "_key", "left_semi").select(*docs.columns)

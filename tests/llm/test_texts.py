@@ -191,6 +191,13 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.keep_mixed(docs, labels.limit(0)).count() == 242
 
 
+def test_toxic_documents_are_dropped(spark):
+    docs, labels = labelled(spark)
+    kept = {r.doc_id for r in mixing.keep_mixed(docs, labels).collect()}
+    assert not [i for i in kept if i < 240 and i % 4 == 0]
+    assert len([i for i in kept if i < 240 and i % 4]) >= 0.95 * 180
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, ["x"]).limit(0)
     codec = bpe.BpeCodec.load(bpe.vocabulary_path())
