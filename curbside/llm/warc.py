@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 
 from curbside.llm.work import map_batches
 
-_HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
+# Of a head, only the title could pass for text of the page; the tags that end a head may be left out.
+_HIDDEN = re.compile(
+    r"<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<title\b(?:.*?</title\s*>|.*?(?=</head\b|<body\b|\Z))|<!--.*?(?:-->|\Z)",
+    re.I | re.S,
+)
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>",
     re.I,
@@ -29,6 +33,9 @@ _BREAK = re.compile(
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
+_CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+# Registered codings that are not unpacked here. Other names, such as "utf-8", are mistakes of servers and change nothing.
+_PACKED = {"br", "zstd", "dcb", "dcz", "compress", "x-compress", "exi", "pack200-gzip", "aes128gcm"}
 
 
 def plain_text(page: str) -> str:
@@ -52,16 +59,44 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, value in fields], body
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """Body of a chunked transfer; a body cut short gives what it has, one without chunks stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : end])
+        if end == size.end() or end >= len(body):
+            break
+        if not b"\r\n".startswith(body[end : end + 2]):
+            return body
+        at = end + 2
+    return b"".join(parts) if parts else body
+
+
+def _unpack(fields: dict[str, str], body: bytes) -> bytes | None:
+    """Body without its transfer and content codings, the last one first; None if one cannot be unpacked."""
+    codings = ",".join(fields.get(name, "") for name in ("content-encoding", "transfer-encoding")).lower()
+    for coding in reversed([c.strip() for c in codings.split(",")]):
+        if coding == "chunked":
+            body = _join_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            try:
+                body = zlib.decompress(body, 47)
+            except zlib.error:
+                return None
+        elif coding in _PACKED:
+            return None
+    return body
+
+
 def _body_text(fields: dict[str, str], body: bytes) -> str | None:
     """Plain text of a text body; None for other types and for bodies that cannot be unpacked."""
     kind = fields.get("content-type", "text/html").lower()
     if not kind.startswith(("text/", "application/xhtml")):
         return None
-    if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompress(body, 47)
-        except zlib.error:
-            return None
+    body = _unpack(fields, body)
+    if body is None:
+        return None
     named = re.search(r"charset=[\"']?([\w-]+)", kind)
     try:
         text = body.decode(named[1] if named else "utf-8", "replace")
