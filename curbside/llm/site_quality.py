@@ -20,11 +20,13 @@ PRIOR_BOUNDS = (2.0, 10_000.0)
 
 
 def url_levels(url: str = "url") -> list[Column]:
-    """Host and first path segment of a web address, as columns ``host`` and ``path``."""
-    return [
-        F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))).alias("host"),
-        F.regexp_extract(F.try_parse_url(F.col(url), F.lit("PATH")), "^/([^/]*)/", 1).alias("path"),
-    ]
+    """Host and first path segment of a web address, as columns ``host`` and ``path``.
+
+    Both are null without a host. Addresses that break the URL syntax, as many on the web do, are split too.
+    """
+    host = F.nullif(F.regexp_extract(url, r"^(?:[^/?#]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1), F.lit(""))
+    path = F.regexp_extract(url, r"^[^/?#]*//[^/?#]*/([^/?#]*)/", 1)
+    return [F.lower(host).alias("host"), F.when(host.isNotNull(), path).alias("path")]
 
 
 def _log_odds(p: Column) -> Column:

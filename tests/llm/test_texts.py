@@ -176,6 +176,31 @@ def test_site_quality(spark):
     assert mean["big"] > 0.85 and mean["bad"] < 0.15 and abs(mean["one"] - 0.5) < 0.05 and abs(mean[None] - 0.5) < 0.01
 
 
+def test_site_quality_of_web_addresses(spark):
+    docs, labels = labelled(spark)
+    # Made-up addresses, some of them malformed.
+    odd = {
+        "http://Example.org/a/b": ("example.org", "a"),
+        "https://u:p@example.org:8080/a/?q=/x/": ("example.org", "a"),
+        "http://example.org": ("example.org", ""),
+        "http://example.org/a": ("example.org", ""),
+        "http://my_site.example/a/b": ("my_site.example", "a"),
+        "http://example.org/a b/c|d": ("example.org", "a b"),
+        "http://[::1]/a/": ("[::1]", "a"),
+        "no address": (None, None),
+        "": (None, None),
+        None: (None, None),
+    }
+    urls = list(odd)
+    at = F.element_at(F.array(*map(F.lit, urls)), (F.coalesce("doc_id", F.lit(0)) % len(urls) + 1).cast("int"))
+    placed = docs.withColumn("url", at).select("doc_id", "text", *site_quality.url_levels())
+    good = labels.select("doc_id", (F.col("toxic") == 0).alias("good"))
+    rows = site_quality.score_quality(placed, good, ["host", "path"]).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(242))
+    assert {urls[r.doc_id % len(urls)]: (r.host, r.path) for r in rows} == odd
+    assert all(0 < r.prior < 1 and 0 <= r.quality <= 1 for r in rows)
+
+
 def test_mixing_meets_its_targets(spark):
     rng = np.random.default_rng(9)
     posterior = rng.dirichlet([0.2, 0.2, 0.2], 500)
