@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.text_classifier import classify, fit
-from curbside.llm.work import documents, row_key, written
+from curbside.llm.work import documents, keyed_rows, row_key, written
 
 # Wanted shares of the training tokens. The total leaves every clean document in, with a little to spare.
 SHARES = {"clean": 0.94, "poor": 0.03, "toxic": 0.03}
@@ -108,5 +108,5 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the mix keeps, each once and none that seem toxic, columns unchanged."""
-    kept = mix(docs, labels, unwanted="toxic").filter("kept").select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", row_key()).join(kept, "_key", "left_semi").select(*docs.columns)
+    kept = mix(docs, labels, unwanted="toxic").filter("kept").select("key").distinct()
+    return keyed_rows(docs).join(kept, "key", "left_semi").select("row.*")

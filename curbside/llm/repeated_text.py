@@ -1,11 +1,12 @@
 """Removal of long passages that occur more than once, byte-exact, with suffix arrays.
 
-A byte goes if some window of ``LENGTH`` bytes that covers it also starts anywhere else. Sorting all
+A byte goes if some window of so many bytes that covers it also starts anywhere else. Sorting all
 suffixes of a corpus in one place is impossible, so equal windows are brought together first:
 
-1. The 64-byte gram with the least hash inside a window is its anchor. Equal windows have equal
+1. The gram with the least hash inside a window is its anchor. Equal windows have equal
    anchors, and neighbouring windows mostly share theirs, so a text becomes a few *pieces* (runs of
-   windows with one anchor), each known by a hash.
+   windows with one anchor), each known by a hash. Most anchors occur once in a corpus, and their pieces
+   are done with.
 2. Pieces that occur twice are repeated as a whole. Pieces whose anchor also has other
    surroundings may be repeated in part; one copy of each is cut into *cells* of up to 32 windows. All
    windows of a cell share its core, so a cell is stored as the core's hash and the few bytes around it.
@@ -21,14 +22,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.suffix_array import repeated_starts
 from curbside.llm.work import documents, map_batches, row_key, written
 
 LENGTH = 400
-GRAM = 64
+# Passages of over 50 words, however short the words, for texts that people are to read.
+PASSAGE_LENGTH = 150
+PASSAGE_WORDS = 51
 # Windows per cell.
 CELL = 32
 # Cells with one core that still share a shard, and symbols of a shard's suffix array.
@@ -36,22 +39,25 @@ CELLS_PER_CORE = 2_000
 SHARD_SYMBOLS = 200_000
 # Window starts of a text that are handled at a time.
 SEGMENT = 1 << 22
-_ODD = np.random.default_rng(7).integers(0, 1 << 63, GRAM // 8 + 1, dtype=np.uint64) * 2 + 1
+LARGEST_GRAM = 64
+_ODD = np.random.default_rng(7).integers(0, 1 << 63, LARGEST_GRAM // 8 + 1, dtype=np.uint64) * 2 + 1
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut a text's windows into runs with the same anchor.
+def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut a text's windows of ``length`` bytes into runs with the same anchor.
+
+    Grams are about a quarter of a window long, which leaves most windows with the anchor of their neighbours.
 
     Returns each run's first window, its number of windows, the anchor's place and its hash. The
     leftmost gram wins a tie.
     """
-    runs = []
-    for begin in range(0, len(data) - LENGTH + 1, SEGMENT):
-        part = data[begin : begin + SEGMENT + LENGTH - 1]
-        n, width = len(part) - GRAM + 1, LENGTH - GRAM + 1
+    runs, gram = [], min(length // 32 * 8, LARGEST_GRAM)
+    for begin in range(0, len(data) - length + 1, SEGMENT):
+        part = data[begin : begin + SEGMENT + length - 1]
+        n, width = len(part) - gram + 1, length - gram + 1
         words = np.ndarray((len(part) - 7,), "<u8", part, 0, (1,))
         value = words[:n] * _ODD[0]
-        for k in range(1, GRAM // 8):
+        for k in range(1, gram // 8):
             value += words[8 * k : 8 * k + n] * _ODD[k]
         value = (value ^ (value >> np.uint64(29))) * _ODD[-1]
         value = (value & ~np.uint64(0xFFFFFF)) | np.arange(n, dtype=np.uint64)
@@ -70,16 +76,16 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return tuple(np.concatenate(column) for column in zip(*runs)) if runs else (np.zeros(0, np.int64),) * 4
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         of_row, columns, digests = [], [], []
         for row, text in enumerate(batch.column("text")):
             data = (text.as_py() or "").encode("utf-8")
-            start, windows, place, anchor = anchors(data)
+            start, windows, place, anchor = anchors(data, length)
             if len(start):
                 of_row.append(np.full(len(start), row))
                 columns.append((start, windows, place, anchor))
-                ends = (start + windows + LENGTH - 1).tolist()
+                ends = (start + windows + length - 1).tolist()
                 digests.extend(xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(start.tolist(), ends))
         if columns:
             start, windows, place, anchor = (np.concatenate(c) for c in zip(*columns))
@@ -91,7 +97,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Cut pieces into cells on a grid that is fixed to the anchor, so that equal windows share a core."""
     for batch in batches:
         rows = []
@@ -102,8 +108,8 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while at < stop:
                     grid = p["place"] + (at - p["place"]) // CELL * CELL
                     end = min(grid + CELL, stop)
-                    core = xxhash.xxh64_intdigest(data[grid + CELL - 1 : grid + LENGTH]) - (1 << 63)
-                    left, right = data[at : grid + CELL - 1], data[grid + LENGTH : end + LENGTH - 1]
+                    core = xxhash.xxh64_intdigest(data[grid + CELL - 1 : grid + length]) - (1 << 63)
+                    left, right = data[at : grid + CELL - 1], data[grid + length : end + length - 1]
                     rows.append((row, p["anchor"], core, grid - p["place"], left, right, at, end - at, p["copies"]))
                     at = end
         if rows:
@@ -146,18 +152,18 @@ def _repeated_windows(cells: list[tuple]) -> list[np.ndarray]:
     return out
 
 
-def _spans(repeated: np.ndarray, start: int) -> list[tuple[int, int]]:
+def _spans(repeated: np.ndarray, start: int, length: int) -> list[tuple[int, int]]:
     """Byte ranges covered by runs of repeated windows."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
-    return [(start + a, start + b + LENGTH - 1) for a, b in edges.reshape(-1, 2).tolist()]
+    return [(start + a, start + b + length - 1) for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Find repeated windows in rows sorted by core; a shard ends between two cores."""
 
     def solved(rows: list[dict]) -> pa.RecordBatch:
         cells = [((r["anchor"], r["core"], r["grid"]), r["left"], r["right"], r["windows"], r["copies"]) for r in rows]
-        spans = [(r["key"], *span) for r, hits in zip(rows, _repeated_windows(cells)) for span in _spans(hits, r["start"])]
+        spans = [(r["key"], *span) for r, hits in zip(rows, _repeated_windows(cells)) for span in _spans(hits, r["start"], length)]
         keys, begin, end = zip(*spans) if spans else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(begin, pa.int64()), pa.array(end, pa.int64())], ["key", "begin", "end"])
 
@@ -173,15 +179,19 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved(rows)
 
 
-def repeated_spans(keyed: DataFrame) -> DataFrame:
+def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``key``, ``begin``, ``end``) that repeated windows cover; ranges may overlap.
 
-    ``keyed`` holds ``key`` (see ``row_key``) and ``text``. Rows with equal keys are copies of each other.
+    ``keyed`` holds ``key`` (see ``row_key``) and ``text``. Rows with equal keys are copies of each other. Windows are ``length`` bytes
+    long, 64 at least.
     """
     key = f"key {keyed.schema['key'].dataType.simpleString()}"
-    pieces = written(
-        map_batches(keyed, _pieces, f"{key}, start long, windows int, place long, anchor long, digest long"), "text-pieces"
+    cut = map_batches(
+        keyed, lambda batches: _pieces(batches, length), f"{key}, start long, windows int, place long, anchor long, digest long"
     )
+    pieces = written(cut, "text-pieces")
+    frequent = pieces.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    pieces = written(pieces.join(frequent, "anchor", "left_semi"), "shared-pieces")
     distinct = pieces.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows", "place")).alias("piece")
     )
@@ -192,7 +202,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         "distinct-pieces",
     )
     whole = pieces.join(distinct.filter("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
-        "key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("end")
+        "key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
     to_cut = distinct.filter("varied").groupBy("piece.key").agg(
         F.collect_list(F.struct("piece.start", "piece.windows", "piece.place", "anchor", "copies")).alias("pieces")
@@ -200,7 +210,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     cells = written(
         map_batches(
             keyed.join(to_cut, "key"),
-            _cells,
+            lambda batches: _cells(batches, length),
             f"{key}, anchor long, core long, grid int, left binary, right binary, start long, windows int, copies int",
         ),
         "text-cells",
@@ -210,12 +220,14 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     shared = cells.join(sizes, core)
     shards = shared.filter(F.col("cells") <= CELLS_PER_CORE).drop("cells", "total")
     sorted_out = map_batches(
-        shards.repartition("core").sortWithinPartitions("core"), _sort_shards, f"{key}, begin long, end long"
+        shards.repartition("core").sortWithinPartitions("core"),
+        lambda batches: _sort_shards(batches, length),
+        f"{key}, begin long, end long",
     )
-    return whole.union(sorted_out).union(_count_windows(shared.filter(F.col("cells") > CELLS_PER_CORE)))
+    return whole.union(sorted_out).union(_count_windows(shared.filter(F.col("cells") > CELLS_PER_CORE), length))
 
 
-def _count_windows(cells: DataFrame) -> DataFrame:
+def _count_windows(cells: DataFrame, length: int) -> DataFrame:
     """Repeated windows of cells whose core is too frequent for a shard, by counting each window."""
     skipped = CELL - 1 - F.length("left")
     windows = cells.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
@@ -231,65 +243,70 @@ def _count_windows(cells: DataFrame) -> DataFrame:
     )
     same = ["anchor", "core", "grid", "window"]
     repeated = windows.groupBy(same).agg(F.sum("copies").alias("n")).filter("n > 1").drop("n")
-    return windows.join(repeated, same).select("key", "begin", (F.col("begin") + LENGTH).alias("end"))
+    return windows.join(repeated, same).select("key", "begin", (F.col("begin") + length).alias("end"))
 
 
-def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int, int]:
-    """The text without the spans, the number of bytes removed and of gaps."""
-    kept, at, gaps, last = [], 0, 0, -1
+def _cut(data: bytes, spans: list[dict] | None, least_words: int) -> tuple[bytes, int, int]:
+    """The text without the spans, the number of bytes removed and of gaps. Runs with too few words stay."""
+    runs: list[list[int]] = []
     for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
-        if begin > last:
-            kept.append(data[at:begin])
-            gaps += 1
-        at = last = max(end, last)
-    kept.append(data[at:])
-    rest = b"".join(kept)
-    return rest, len(data) - len(rest), gaps
+        if runs and begin <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
+        else:
+            runs.append([begin, end])
+    gone = [(a, b) for a, b in runs if not least_words or len(data[a:b].split()) >= least_words]
+    starts, ends = [0, *(b for _, b in gone)], [*(a for a, _ in gone), len(data)]
+    rest = b"".join(data[a:b] for a, b in zip(starts, ends))
+    return rest, len(data) - len(rest), len(gone)
 
 
-def without_repeats(df: DataFrame) -> DataFrame:
+def without_repeats(df: DataFrame, length: int = LENGTH, least_words: int = 0) -> DataFrame:
     """Every row of ``df`` with repeated passages cut out of ``text``.
 
-    A byte is cut if a string of 400 bytes that covers it also starts anywhere else, in the same text or
-    another; texts are judged as given, not by what is left. Adds ``kept`` (the remaining bytes as binary),
-    ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes) and drops ``text``; input columns with these
-    names are replaced. A null text counts as empty; repeated rows are cut like any copies.
+    A byte is cut if a string of ``length`` bytes that covers it also starts anywhere else, in the same text or
+    another; texts are judged as given, not by what is left. With ``least_words``, runs of such bytes with fewer
+    words stay. Returns ``row`` (all columns of the input but the text), ``kept`` (the remaining bytes as binary), ``n_bytes``,
+    ``n_removed`` and ``n_spans`` (runs of removed bytes). A null text counts as empty; repeated rows are cut like any copies.
     """
-    others = [c for c in df.columns if c not in ("text", "kept", "n_bytes", "n_removed", "n_spans", "key", "spans")]
     keyed = df.select(row_key().alias("key"), "text")
-    spans = repeated_spans(keyed).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    rows = df.select(*others, "text", row_key().alias("key")).join(spans, "key", "left").drop("key")
+    spans = repeated_spans(keyed, length).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != "text"])
+    rows = df.select(row.alias("row"), "text", row_key().alias("key")).join(spans, "key", "left").drop("key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [_cut((t.as_py() or "").encode("utf-8"), s.as_py()) for t, s in zip(batch.column("text"), batch.column("spans"))]
+            texts = zip(batch.column("text"), batch.column("spans"))
+            results = [_cut((t.as_py() or "").encode("utf-8"), s.as_py(), least_words) for t, s in texts]
             sizes = [len(kept) + removed for kept, removed, _ in results]
             added = [pa.array([r[0] for r in results], pa.binary()), pa.array(sizes, pa.int64())]
             added += [pa.array([r[k] for r in results], pa.int64()) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), *added], [*others, "kept", "n_bytes", "n_removed", "n_spans"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in others]
-    return map_batches(rows, cut, ", ".join([*schema, "kept binary, n_bytes long, n_removed long, n_spans long"]))
+    return map_batches(rows, cut, f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere.
 
-    One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the remaining bytes.
+    One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the remaining bytes and ``text``, those bytes
+    as text.
     """
     return without_repeats(documents(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), _text().alias("text")
     )
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """Documents with repeated passages cut out and ``n_chars`` brought up to date, columns unchanged.
+def _text() -> Column:
+    """The bytes in ``kept`` as text; a character that a cut runs through becomes U+FFFD."""
+    return F.make_valid_utf8(F.col("kept").cast("string"))
 
-    Every row stays, with an empty text if all of it was repeated. A character that a cut runs through
-    becomes U+FFFD.
+
+def cut_repeats(docs: DataFrame, length: int = PASSAGE_LENGTH, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Documents without the passages that occur elsewhere, ``n_chars`` brought up to date and columns unchanged.
+
+    Every row stays, with an empty text if all of it was repeated.
     """
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return without_repeats(docs).select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+    changed = {"text": _text(), "n_chars": F.length(_text()).cast("long")}
+    return without_repeats(docs, length, least_words).select(
+        *[changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns]
+    )

@@ -117,6 +117,14 @@ def communication_matrix(blocks: DataFrame, n_shards: int, seed: int = 0) -> Dat
     return node.select(F.col("blocks")[0].block.alias("block"), F.col("room").alias("sends"))
 
 
+def _draws(seed: int) -> list[Column]:
+    """Two random numbers per row, ``first`` and ``second``, independent of each other.
+
+    Spark adds the partition's number to the seed, so the two seeds lie further apart than there are partitions.
+    """
+    return [F.rand(seed).alias("first"), F.rand(seed + (1 << 40)).alias("second")]
+
+
 def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 0, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Return every row of ``df`` with its ``shard`` (int) and ``slot`` in it (long, gapless from 0).
 
@@ -129,8 +137,7 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 0, slice_rows:
         df.select(
             F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in ("shard", "slot")]).alias("row"),
             F.spark_partition_id().alias("block"),
-            F.rand(seed).alias("first"),
-            F.rand(seed + 1).alias("second"),
+            *_draws(seed),
         ),
         "shards",
     )

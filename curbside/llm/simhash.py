@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components, join_groups
-from curbside.llm.work import documents, map_batches, row_key, written
+from curbside.llm.work import documents, keyed_rows, map_batches, row_key, written
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -162,6 +162,5 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     Rows without an id stay only if their whole group has none; of repeated rows, one stays.
     """
     groups = near_duplicate_groups(docs)
-    chosen = groups.groupBy("group").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("best")).select(F.col("best.key").alias("_key"))
-    keyed = docs.withColumn("_key", row_key())
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    chosen = groups.groupBy("group").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("best")).select("best.key")
+    return keyed_rows(docs).join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -44,6 +44,11 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as one column ``row`` beside their ``key``, so that no column name can clash."""
+    return df.select(row_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+
+
 def balanced_sample(df: DataFrame, class_column: str, rows: int) -> DataFrame:
     """About ``rows`` random rows, equally many of each class; classes with fewer stay whole.
 

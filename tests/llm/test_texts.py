@@ -37,34 +37,66 @@ def test_suffix_array():
         assert repeated_starts(text, 3).tolist() == expected
 
 
-def removed_bytes(texts):
-    """Every byte in a 400-byte string that starts at two places or more."""
+def removed_bytes(texts, length=400, least_words=0):
+    """Every byte in a string of so many bytes that starts at two places or more."""
     data = [(t or "").encode() for t in texts]
-    seen = collections.Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    seen = collections.Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     for d in data:
         gone = np.zeros(len(d), bool)
-        for i in range(len(d) - 399):
-            if seen[d[i : i + 400]] > 1:
-                gone[i : i + 400] = True
+        for i in range(len(d) - length + 1):
+            if seen[d[i : i + length]] > 1:
+                gone[i : i + length] = True
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+        for a, b in edges.reshape(-1, 2):
+            gone[a:b] = len(d[a:b].split()) >= least_words
         yield bytes(np.frombuffer(d, np.uint8)[~gone]), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())
 
 
-@pytest.mark.parametrize("cells_per_core", [2_000, 1])
-def test_repeated_passages(spark, monkeypatch, cells_per_core):
+@pytest.mark.parametrize("cells_per_core, length, least_words", [(2_000, 400, 0), (1, 400, 0), (2_000, 150, 40), (1, 64, 0)])
+def test_repeated_passages(spark, monkeypatch, cells_per_core, length, least_words):
     monkeypatch.setattr(repeated_text, "CELLS_PER_CORE", cells_per_core)
     rng = random.Random(3)
-    passage, edge = words(rng, 150), words(rng, 100)[:401]
+    passage, edge = words(rng, 150), words(rng, 200)[: length + 1]
     texts = [words(rng, 60) + passage + words(rng, 50) for _ in range(5)]
-    texts += [words(rng, 90), edge + "x" + words(rng, 9), "é" + edge, edge[:399] + "?", "la " * 300, "", None, texts[0], texts[0]]
+    texts += [words(rng, 90), edge + "x" + words(rng, 9), "é" + edge, edge[: length - 1] + "?", "la " * 300, "", None, texts[0], texts[0]]
+    texts += [words(rng, 20) + passage[:200] + "." + passage[300:480] for _ in range(3)]
     docs = docs_of(spark, texts).union(docs_of(spark, texts[:1]))
-    rows = repeated_text.without_repeats(docs.select("doc_id", "text", F.lit(1).alias("kept"))).collect()
+    rows = repeated_text.without_repeats(docs.select("doc_id", "text"), length, least_words).collect()
     expected = collections.defaultdict(set)
-    for i, result in zip([*range(len(texts)), 0], removed_bytes([*texts, texts[0]])):
+    for i, result in zip([*range(len(texts)), 0], removed_bytes([*texts, texts[0]], length, least_words)):
         expected[i].add(result)
     assert len(rows) == len(texts) + 1
-    for row in rows:
-        assert expected[row.doc_id] == {(bytes(row.kept), row.n_removed, row.n_spans)}, row.doc_id
-    assert repeated_text.cut_repeats(docs).columns == docs.columns
+    for r in rows:
+        assert expected[r.row.doc_id] == {(bytes(r.kept), r.n_removed, r.n_spans)}, r.row.doc_id
+
+
+def test_short_words_in_repeated_passages(spark):
+    rng = random.Random(12)
+    passage, few = " ".join(rng.choices("abcdefgh", k=80)), "".join(rng.choices("abcdefgh ", weights=[1] * 8 + [0.5], k=500))
+    texts = [words(rng, 30) + " " + part + " " + words(rng, 30) for part in (passage, few) for _ in range(2)]
+    left = {r.doc_id: r.text for r in repeated_text.cut_repeats(docs_of(spark, texts)).collect()}
+    assert len(few.split()) < 51 and [len(texts[i]) - len(left[i]) >= 150 for i in range(4)] == [True, True, False, False]
+
+
+# Names that the steps use inside, as columns of the input.
+CLASHING = ["key", "_key", "spans", "kept", "row", "n_bytes", "n_words", "posterior", "domain", "rate", "print", "group", "component_id", "pieces", "class"]
+
+
+@pytest.mark.parametrize("stage", ["repeats", "near_duplicates", "mixing", "language", "tokens"])
+def test_columns_with_clashing_names(spark, stage):
+    docs, labels = labelled(spark)
+    named = docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")).alias(c) for c in CLASHING])
+    stages = {
+        "repeats": repeated_text.cut_repeats,
+        "near_duplicates": simhash.one_per_group,
+        "mixing": lambda d: mixing.keep_mixed(d, labels),
+        "language": language_id.keep_identified,
+        "tokens": lambda d: bpe.encode(d, bpe.BpeCodec.load(bpe.vocabulary_path())).drop("token_ids"),
+    }
+    left = stages[stage](named)
+    assert left.columns == named.columns
+    rows = left.collect()
+    assert len(rows) > 100 and all(r[c] == f"{c} {r.doc_id}" for r in rows for c in CLASHING)
 
 
 def test_simhash_groups(spark):
