@@ -23,7 +23,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere."""
+    """Cut passages of over 50 words that occur elsewhere."""
     return repeated_text.cut_repeats(docs)
 
 
