@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
 
 # Exact shape of a valid message time, hours 00-23, minutes and seconds 00-59.
-_EVENT_TIME_PATTERN = r"^\d{4}/\d{2}/\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_EVENT_TIME_PATTERN = r"^\d{4}/\d{2}/\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def event_time_text(ts: Column) -> Column:

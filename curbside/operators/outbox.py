@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def unsent_notifications(outbox: DataFrame) -> DataFrame:
 def resend_failed(outbox: DataFrame, sender, attempts: str) -> DataFrame:
     """Send every notification that never got through once more; returns the new attempts.
 
-    The new attempts are appended to the folder ``attempts``, in the columns of the outbox and
+    Each run writes its attempts to a folder of its own below ``attempts``, in the columns of the outbox and
     ``n_earlier``. Add them to the outbox before the next run, which then sends only what failed again.
     A run that is repeated after a crash sends again, under the same ``message_id``.
     """
@@ -79,5 +81,6 @@ def resend_failed(outbox: DataFrame, sender, attempts: str) -> DataFrame:
     )
     now = F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
     tried = send_each(notes, sender).drop("message_id").withColumn("attempted_at", now)
-    tried.write.mode("append").parquet(attempts)
-    return outbox.sparkSession.read.schema(tried.schema).parquet(attempts)
+    run = f"{attempts}/run={uuid.uuid4().hex}"
+    tried.write.parquet(run)
+    return outbox.sparkSession.read.schema(tried.schema).parquet(run)

@@ -110,8 +110,8 @@ def top_streets(tickets: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(_distinct_tickets(streets.groupBy("street")), ["street"], k)
 
 
-_ISSUE_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
-_VIOLATION_TIME_PATTERN = r"^(0[1-9]|1[0-2])[0-5]\d[AP]$"
+_ISSUE_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
+_VIOLATION_TIME_PATTERN = r"^(0[1-9]|1[0-2])[0-5]\d[AP]\z"
 
 
 def issue_date(text: Column) -> Column:

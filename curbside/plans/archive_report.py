@@ -8,9 +8,12 @@ named ``message_archive``; the test suite runs it in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbside.operators import analytics, messages as ops, stations
+from curbside.operators import analytics, messages as ops, positions, stations, summaries
 from curbside.plans.tables import load_messages
+from curbside.schema import MESSAGE_COLUMNS
+from curbside.session import new_run_dir
 
 _VIOLATION = "violation_code IS NOT NULL AND violation_code <> -1"
 _TICKETABLE = "violation_code IS NOT NULL AND violation_code NOT IN (-1, 100)"
@@ -253,3 +256,17 @@ def drone_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def drone_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten places to station drones, close to the violations that live drones found."""
     return stations.drone_stations(load_messages(spark, data_dir), k=10)
+
+
+def daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per day and the plates seen in violations over the week that ends with it, from stored summaries."""
+    store = f"{new_run_dir(spark, 'daily-summaries')}/summaries"
+    summaries.add_messages(load_messages(spark, data_dir), store)
+    return summaries.daily_report(summaries.read_summaries(spark, store))
+
+
+def archive_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as 100 files of neighbouring positions, read back with the file of each message."""
+    archive = f"{new_run_dir(spark, 'by-position')}/archive"
+    positions.write_by_position(load_messages(spark, data_dir), archive)
+    return positions.read_by_position(spark, archive).select(F.col("_metadata.file_path").alias("file"), *MESSAGE_COLUMNS)

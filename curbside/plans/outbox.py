@@ -1,14 +1,15 @@
 """Jobs over the outbox of sent and failed alert mails.
 
-``*_SQL`` states the same result in plain SQL over a view named ``notification_outbox``.
+``*_SQL`` states the same result in plain SQL over views named like the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.operators import last_reports
 from curbside.operators import outbox as ob
-from curbside.plans.tables import load_table
+from curbside.plans.tables import load_messages, load_table
 from curbside.session import new_run_dir
 from curbside.sources.senders import SpoolSender
 
@@ -41,3 +42,25 @@ def resend_failed_notifications(spark: SparkSession, data_dir: str) -> DataFrame
     outbox = load_table(spark, data_dir, "notification_outbox")
     attempts = ob.resend_failed(outbox, SpoolSender(f"{run}/mail-spool"), f"{run}/attempts")
     return attempts.select("notification_id", "n_earlier", *ob.MAIL_COLUMNS, "status", "error")
+
+
+def drone_state_at_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the drone of each alert last reported before it: battery, altitude, speed and position."""
+    return last_reports.drone_state_at_alert(load_table(spark, data_dir, "notification_outbox"), load_messages(spark, data_dir))
+
+
+DRONE_STATE_AT_ALERT_SQL = r"""
+WITH reports AS (
+  SELECT drone_id, try_strptime(timestamp, '%Y/%m/%d %H:%M:%S') AS sent_at, battery, altitude, speed, lat, long
+  FROM message_archive
+  WHERE drone_id IS NOT NULL AND regexp_full_match(timestamp, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}')),
+last AS (
+  SELECT * FROM reports WHERE sent_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY drone_id, sent_at ORDER BY battery, altitude, speed, lat, long) = 1),
+alerts AS (
+  SELECT DISTINCT notification_id, drone_id, try_strptime(timestamp, '%Y/%m/%d %H:%M:%S') AS alert_at
+  FROM notification_outbox
+  WHERE drone_id IS NOT NULL AND regexp_full_match(timestamp, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}'))
+SELECT notification_id, a.drone_id, alert_at, sent_at AS reported_at, battery, altitude, speed, lat, long
+FROM (SELECT * FROM alerts WHERE alert_at IS NOT NULL) a ASOF LEFT JOIN last ON a.drone_id = last.drone_id AND a.alert_at >= last.sent_at
+"""

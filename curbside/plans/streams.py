@@ -24,6 +24,7 @@ from curbside.sources.topics import Topic, publish, read_batch, read_stream
 from curbside.streaming import alerts as alert_streams
 from curbside.streaming import archive as archive_streams
 from curbside.streaming import report as report_streams
+from curbside.streaming import silence, unmailed
 from curbside.streaming.pipeline import PipelineConfig, run_pipeline
 
 # Topic names of the deployed system.
@@ -204,3 +205,22 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(encode_messages(load_messages(spark, data_dir), key=drone_key()), target)
     return read_batch(spark, target).select("key", "value")
 
+
+
+def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than six hours per drone, watched on the message stream; ``back_at`` is null while one lasts."""
+    run = new_run_dir(spark, "silent-drones")
+    _await(silence.watch_drones(read_stream(spark, message_topic(spark, data_dir)), f"{run}/changes", f"{run}/checkpoint"))
+    return silence.current_silences(spark, f"{run}/changes")
+
+
+MAIL_SCHEMA = "mail_id long, topic string, partition int, offset long, attempted_at timestamp_ntz, status string"
+
+
+def unmailed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts without a mail sent within a quarter of an hour, watched on the streams of alerts and of mails."""
+    run = new_run_dir(spark, "unmailed-alerts")
+    log = recorded_topic(spark, "alert-mails", data_dir, "alert_mails")
+    mails = spark.readStream.schema(MAIL_SCHEMA).option("pathGlobFilter", log.file_name or "*").parquet(log.path)
+    _await(unmailed.watch_mails(read_stream(spark, alert_topic(spark, data_dir)), mails, f"{run}/changes", f"{run}/checkpoint"))
+    return unmailed.current_unmailed(spark, f"{run}/changes")

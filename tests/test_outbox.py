@@ -64,3 +64,6 @@ def test_only_unsent_notifications_are_sent_again(spark, tmp_path):
     grown = outbox.unionByName(first.drop("n_earlier"))
     second = resend_failed(grown, PickySender(), str(tmp_path / "second"))
     assert [(r.notification_id, r.n_earlier) for r in second.collect()] == [(3, 2)]
+    # A folder may serve many runs; each returns only its own attempts.
+    again = resend_failed(grown, PickySender(), str(tmp_path / "first"))
+    assert [(r.notification_id, r.n_earlier) for r in again.collect()] == [(3, 2)]

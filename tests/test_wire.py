@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbside.functions.text import parse_event_time, plain_number_text
 from curbside.functions.wire import decode_messages, parse_messages
 from curbside.operators.messages import encode_messages, export_camel_json
+from curbside.operators.tickets import issue_date, violation_hour
 from curbside.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 # A made-up violation message used as the base of the payloads below.
@@ -166,3 +167,10 @@ def test_event_time(spark):
     got = [r[0] for r in df.select(parse_event_time(F.col("t"))).collect()]
     assert str(got[0]) == "2026-03-01 10:00:00"
     assert got[1:] == [None] * 7
+
+
+def test_times_end_with_the_text(spark):
+    row = spark.range(1).select(
+        parse_event_time(F.lit("2026/03/01 10:00:00\n")), issue_date(F.lit("03/01/2026\n")), violation_hour(F.lit("1000A\n"))
+    )
+    assert tuple(row.first()) == (None, None, None)
