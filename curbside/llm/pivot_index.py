@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.components import connected_components, join_groups
+from curbside.llm.components import join_groups
 from curbside.llm.work import map_batches, written
+from curbside.operators.components import connected_components
 
 LEAST_COSINE = 0.98
 # Pivots that describe a vector, and how many of them a candidate pair shares.

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.components import connected_components, join_groups
+from curbside.llm.components import join_groups
 from curbside.llm.work import documents, keyed_rows, map_batches, row_key, written
+from curbside.operators.components import connected_components
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.session import new_run_dir, ship_package
+from curbside.session import ship_package, written
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,17 +16,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared work folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no earlier work and values that
-    depend on the layout (random numbers, partition numbers) never change.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(
     df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

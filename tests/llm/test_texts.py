@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.llm import bpe, language_id, mixing, quality_rules, repeated_text, simhash, site_quality
-from curbside.llm.components import connected_components
 from curbside.llm.suffix_array import repeated_starts, suffix_array
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -129,12 +128,6 @@ def test_near_links_equal_brute_force():
     assert (np.bitwise_count(a ^ b) <= 8).all()
 
 
-def test_components(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 200), (300, None)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).groupBy("component").count().collect()
-    assert sorted(r["count"] for r in found) == [30, 41]
-
-
 def test_quality_rules(spark):
     rng = random.Random(4)
     texts = [words(rng, 80, "ab") + "\n" + words(rng, 5) for _ in range(20)]
