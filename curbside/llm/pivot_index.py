@@ -32,6 +32,8 @@ PIVOT_GAP = 3
 SAMPLE = 4
 # Vectors of a list that are compared at a time.
 BLOCK = 1_024
+# Pairs of blocks per task.
+PAIRS = 64
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
@@ -71,7 +73,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             nearest = pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, nearest], [*batch.schema.names, "nearest"])
 
-    return map_batches(vectors, step, "row long, class string, vector array<double>, nearest array<int>")
+    return map_batches(vectors, step, "row long, class string, vector array<double>, copies long, nearest array<int>")
 
 
 def _verify(x: dict, y: dict, pivot: int, same: bool, least_shared: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,15 +92,19 @@ def _verify(x: dict, y: dict, pivot: int, same: bool, least_shared: int, least_c
     b = b if same else b + len(x["row"])
     parent = np.arange(len(rows))
     join_groups(parent, a, b)
-    links = np.bincount(np.concatenate([a, b]), minlength=len(rows))
+    # A vector that stands for several equal ones counts as so many links.
+    links = [found @ y["copies"], x["copies"] @ found]
+    links = sum(links) if same else np.concatenate(links)
     return rows[links > 0], rows[parent][links > 0], links[links > 0]
 
 
 def vector_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """Links among ``row`` (long), ``class`` (string), ``vector`` (array of double, not zero, all finite).
+    """Links among ``row`` (long), ``class`` (string), ``vector`` (array of double, not zero, all finite), each of which stands for
+    so many ``copies`` (long).
 
     Returns ``row``, ``other`` (a row of the same group; together they connect every group) and ``links``,
-    to be summed per row. Only vectors of one class meet. Long inverted lists are split in blocks.
+    to be summed per row. Only vectors of one class meet. Long inverted lists are split in blocks, and the
+    pairs of blocks are spread over all tasks.
     """
     n = vectors.count()
     n_pivots = min(max(math.isqrt(n), PIVOT_BOUNDS[0]), PIVOT_BOUNDS[1])
@@ -109,9 +115,9 @@ def vector_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     described = written(_describe(vectors, pivots), "described-vectors")
     # A pair that shares enough pivots meets in the first n_nearest - least_shared + 1 lists of both.
     lists = F.slice(F.array_sort("nearest"), 1, n_nearest - least_shared + 1)
-    listed = described.select("row", "class", "nearest", "vector", F.explode(lists).alias("pivot"))
+    listed = described.select("row", "class", "nearest", "vector", "copies", F.explode(lists).alias("pivot"))
     sizes = described.select("class", F.explode(lists).alias("pivot")).groupBy("class", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
-    member = F.struct("row", "nearest", "vector")
+    member = F.struct("row", "nearest", "vector", "copies")
     blocks = written(
         listed.join(sizes, ["class", "pivot"])
         .groupBy("class", "pivot", F.pmod(F.xxhash64("row"), "n").alias("block"))
@@ -121,12 +127,15 @@ def vector_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     left = blocks.select("class", "pivot", F.col("block").alias("x"), F.col("members").alias("left"))
     pairs = left.join(blocks, ["class", "pivot"]).filter("x <= block").select("pivot", (F.col("x") == F.col("block")).alias("same"), "left", "members")
 
+    n_pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") + 1) / 2)).first()[0] or 0
+    pairs = pairs.repartition(max(1, -(-int(n_pairs) // PAIRS)))
+
     def unpack(members: pa.StructScalar, width: int) -> dict:
         values = members.values
         nearest = np.stack(values.field("nearest").to_numpy(zero_copy_only=False))
         member = np.zeros((len(values), n_pivots), np.float32)
         np.put_along_axis(member, nearest, 1, axis=1)
-        return {"row": values.field("row").to_numpy(), "member": member, "unit": _matrix(values.field("vector"), width)}
+        return {"row": values.field("row").to_numpy(), "copies": values.field("copies").to_numpy(), "member": member, "unit": _matrix(values.field("vector"), width)}
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,17 +170,23 @@ def near_vectors(df: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame
         ),
         "vectors",
     )
-    usable = rows.filter("class is not null").select("row", "class", "vector")
-    links = written(vector_links(usable, least_cosine), "vector-links")
+    # Equal vectors are joined to one before the index, so that many copies cost no comparisons. Two
+    # independent hashes tell them apart.
+    same = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), F.reverse("vector")).alias("b"))
+    usable = rows.filter("class is not null").withColumn("same", same)
+    first = F.min(F.struct("row", "vector")).alias("first")
+    distinct = usable.groupBy("class", "same").agg(first, F.count("*").alias("copies"))
+    distinct = written(distinct.select("class", "same", "first.*", "copies"), "distinct-vectors")
+    links = written(vector_links(distinct.select("row", "class", "vector", "copies"), least_cosine), "vector-links")
     groups = connected_components(links.select(F.col("row").alias("a"), F.col("other").alias("b")))
-    counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
-    found = written(
-        rows.select("row", "vec_id")
-        .join(counts, "row", "left")
-        .join(groups.withColumnRenamed("node", "row"), "row", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "row").alias("group")),
-        "vector-groups",
+    counts = links.groupBy("row").agg(F.sum("links").alias("links"))
+    grouped = distinct.join(counts, "row", "left").join(groups.withColumnRenamed("node", "row"), "row", "left")
+    grouped = grouped.select(
+        "class", "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "row").alias("group")
     )
+    members = usable.select("vec_id", "class", "same").join(grouped, ["class", "same"]).select("vec_id", "n_links", "group")
+    alone = rows.filter("class is null").select("vec_id", F.lit(0).cast("long"), "row")
+    found = written(members.union(alone), "vector-groups")
     smallest = found.groupBy("group").agg(F.min("vec_id").alias("component_id"))
     return found.join(smallest, "group").select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
