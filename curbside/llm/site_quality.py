@@ -8,11 +8,15 @@ documents then serves as the prior for the text's own evidence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.text_classifier import classify, fit
-from curbside.llm.work import documents, written
+from curbside.llm.warc import plain_text
+from curbside.llm.work import documents, map_batches, written
 
 LEAST_QUALITY = 0.5
 # Bounds of the number of documents that a prior counts for.
@@ -73,33 +77,53 @@ def site_posteriors(scored: DataFrame, levels: list[str], chance: str = "chance"
     return scored
 
 
-def score_quality(df: DataFrame, labels: DataFrame, levels: list[str]) -> DataFrame:
+def page_texts(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``host``, ``path`` and visible ``text`` of web pages (``page_id``, ``url``, ``html``)."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([plain_text(html.as_py() or "") for html in batch.column("html")], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], texts], ["page_id", "host", "path", "text"])
+
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return map_batches(pages.select("page_id", *url_levels(), "html"), step, f"page_id {id_type}, host string, path string, text string")
+
+
+def score_quality(
+    df: DataFrame, labels: DataFrame, levels: list[str], ids: Sequence[str] = ("doc_id",), training: DataFrame | None = None
+) -> DataFrame:
     """Probability that each document is good, from its text and its site.
 
-    ``df`` has ``doc_id``, ``text`` and the ``levels``; ``labels`` has ``doc_id`` and ``good`` (boolean, null: unknown).
-    One row per input row: ``doc_id``, the levels, ``chance`` (text alone), ``prior`` (site alone), ``quality`` (both)
+    ``df`` has the ``ids``, ``text`` and the ``levels``; ``labels`` has ``doc_id`` and ``good`` (boolean, null: unknown) for rows of
+    ``training`` (``df`` by default). One row per input row: the ids, the levels, ``chance`` (text alone), ``prior`` (site alone), ``quality`` (both)
     and ``kept`` (``quality`` is one half or more). Texts that are null or empty are judged as texts without words.
     """
     known = labels.select("doc_id", F.when(F.col("good"), "good").when(~F.col("good"), "bad").alias("class"))
-    model = fit(df, known, otherwise="good")
+    model = fit(df if training is None else training, known, otherwise="good")
     good = F.col("posterior")[model.classes.index("good")] if "good" in model.classes else F.lit(0.0)
-    judged = classify(df.select("doc_id", *levels, "text"), model)
-    scored = written(judged.select("doc_id", *levels, good.alias("chance")), "quality-evidence")
+    judged = classify(df.select(*ids, *levels, "text"), model)
+    scored = written(judged.select(*ids, *levels, good.alias("chance")), "quality-evidence")
     # The classifier learns from equally many good and bad texts, so its log-odds are pure evidence.
     quality = 1 / (1 + F.exp(-(_log_odds(F.col("chance")) + _log_odds(F.col("prior")))))
     return (
         site_posteriors(scored, levels)
         .withColumn("quality", quality)
-        .select("doc_id", *levels, "chance", "prior", "quality", (F.col("quality") >= LEAST_QUALITY).alias("kept"))
+        .select(*ids, *levels, "chance", "prior", "quality", (F.col("quality") >= LEAST_QUALITY).alias("kept"))
     )
 
 
 def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document; its source is the site and its language the section of the site.
+    """Quality of every document and every web page.
 
-    Good documents are those labelled of high quality and not toxic.
+    Good documents are those labelled of high quality and not toxic; what is learned from them judges pages too. A page's
+    site is the host and first path segment of its address. Documents have no address: their source is the host and their
+    language the path. One row per document (``doc_id``) or page (``page_id``), the other id null.
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")
     )
-    return score_quality(documents(spark, data_dir), labels, ["source", "lang"])
+    docs = documents(spark, data_dir)
+    placed = docs.select("doc_id", F.col("source").alias("host"), F.col("lang").alias("path"), "text")
+    pages = page_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    rows = placed.unionByName(pages, allowMissingColumns=True)
+    return score_quality(rows, labels, ["host", "path"], ids=["doc_id", "page_id"], training=docs)

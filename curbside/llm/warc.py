@@ -7,6 +7,7 @@ address, date and digest, and name each other.
 
 from __future__ import annotations
 
+import gzip
 import base64
 import hashlib
 import html
@@ -16,6 +17,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,13 @@ _HIDDEN = re.compile(
     r"<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<title\b(?:.*?</title\s*>|.*?(?=</head\b|<body\b|\Z))|<!--.*?(?:-->|\Z)",
     re.I | re.S,
 )
+# The rest of a tag. A ">" inside a quoted value does not end it.
+_REST = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
 _BREAK = re.compile(
-    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>",
+    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b" + _REST,
     re.I,
 )
-_TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
+_TAG = re.compile(r"</?[a-z!]" + _REST, re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 _CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
@@ -186,7 +190,27 @@ def derive_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write derived records as gzipped WARC files, one per partition, to a new folder on any storage."""
-    lines = F.transform(F.map_entries("headers"), lambda e: F.concat(e.key, F.lit(": "), e.value, F.lit("\r\n")))
-    record = F.concat(F.lit("WARC/1.1\r\n"), F.array_join(lines, ""), F.lit("\r\n"), F.col("content"))
-    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    """Write derived records as WARC files, one per partition, to a new folder on any storage.
+
+    Every record is a gzip member of its own, so readers can start at any of them. ``path`` is an absolute path or a URI that
+    every executor reaches. A file gets its name when it is complete; a repeated task replaces its own.
+    """
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        storage, folder = fs.FileSystem.from_uri(path)
+        storage.create_dir(folder, recursive=True)
+        target = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
+        partial, n = f"{target}.{uuid.uuid4().hex}.part", 0
+        with storage.open_output_stream(partial, compression=None) as file:
+            for batch in batches:
+                for headers, content in zip(batch.column("headers"), batch.column("content")):
+                    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.as_py())
+                    record = f"WARC/1.1\r\n{lines}\r\n{content.as_py() or ''}\r\n\r\n"
+                    file.write(gzip.compress(record.encode("utf-8"), mtime=0))
+                    n += 1
+        storage.move(partial, target)
+        yield pa.RecordBatch.from_pydict({"n": [n]})
+
+    map_batches(records.select("headers", "content"), step, "n long").agg(F.sum("n")).collect()
