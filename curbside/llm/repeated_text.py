@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.suffix_array import repeated_starts
 from curbside.llm.work import documents, map_batches, row_key, written
+from curbside.session import scratch_table
 
 LENGTH = 400
 # Passages of over 50 words, however short the words, for texts that people are to read.
@@ -189,16 +190,15 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = map_batches(
         keyed, lambda batches: _pieces(batches, length), f"{key}, start long, windows int, place long, anchor long, digest long"
     )
-    pieces = written(cut, "text-pieces")
-    frequent = pieces.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    pieces = written(pieces.join(frequent, "anchor", "left_semi"), "shared-pieces")
-    distinct = pieces.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows", "place")).alias("piece")
-    )
+    with scratch_table(cut, "text-pieces") as pieces:
+        anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("varied"))
+        # Written, so that the join can spread an anchor that many texts share.
+        anchors = written(anchors.filter("n > 1").drop("n"), "shared-anchors")
+        pieces = written(pieces.join(anchors, "anchor"), "shared-pieces")
     distinct = written(
-        distinct.join(pieces.groupBy("anchor").agg(F.min("digest").alias("x"), F.max("digest").alias("y")), "anchor")
-        .filter("copies > 1 or x != y")
-        .select("anchor", "digest", F.least("copies", F.lit(2)).cast("int").alias("copies"), "piece", (F.col("x") != F.col("y")).alias("varied")),
+        pieces.groupBy("anchor", "digest", "varied").agg(
+            F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("key", "start", "windows", "place")).alias("piece")
+        ),
         "distinct-pieces",
     )
     whole = pieces.join(distinct.filter("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
