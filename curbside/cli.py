@@ -15,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.plans import archive_report, feed_audit, history, outbox, streams
+from curbside.plans import archive_report, feed_audit, history, outbox, patrols, streams
 from curbside.session import build_session
 
-_PLAN_MODULES = (archive_report, history, feed_audit, outbox, streams)
+_PLAN_MODULES = (archive_report, history, feed_audit, outbox, patrols, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

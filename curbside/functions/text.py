@@ -1,4 +1,4 @@
-"""Text forms of numbers and times used in messages and audit lines."""
+"""Text forms of numbers and times used in messages and audit lines, and times as numbers."""
 
 from __future__ import annotations
 
@@ -44,6 +44,13 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_EVENT_TIME_PATTERN), made)
 
 
+def wall_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock TIMESTAMP_NTZ, fraction kept."""
+    day = F.unix_date(ts.cast("date")).cast("double") * 86400
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return day + clock + F.extract(F.lit("SECOND"), ts).cast("double")
+
+
 def plain_number_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same number, never in
     exponent form; doubles keep at least one digit after the point.

@@ -7,7 +7,7 @@ from curbside.cli import available_jobs, main
 
 def test_jobs_are_discovered():
     jobs = available_jobs()
-    for name in ("summary_report", "top_streets", "decode_messages", "archive_feed", "run_all_streams"):
+    for name in ("summary_report", "top_streets", "decode_messages", "archive_feed", "run_all_streams", "drone_flights"):
         assert name in jobs
     assert "load_table" not in jobs and "message_topic" not in jobs
 
