@@ -8,6 +8,8 @@ probabilities and one number per domain, so a step is one aggregation to as many
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ LEAST_UNWANTED = 0.2
 STEPS = 15
 # Largest miss of a target, as a share of all wanted tokens.
 TOLERANCE = 1e-3
+_LOG = logging.getLogger(__name__)
 
 
 def domain() -> Column:
@@ -49,7 +52,7 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     """The rate as a column over ``posterior`` (array of double) and ``n_words`` of ``members``.
 
     ``targets`` are token totals in the order of ``posterior``. If they cannot all be met with nonnegative
-    rates, the result comes as near as possible in the least-squares sense.
+    rates, the result comes as near as possible in the least-squares sense, and a warning names what is missing.
     """
     n = len(targets)
     token = F.col("n_words").cast("double")
@@ -57,12 +60,15 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     moments = members.agg(*[F.sum(token * p[i] * p[j]).alias(f"m{i}_{j}") for i in range(n) for j in range(n)]).first()
     scale = np.linalg.pinv(np.array([x or 0.0 for x in moments]).reshape(n, n))
     wanted, steps = np.array(targets), []
-    for _ in range(STEPS):
+    while True:
         used = members.withColumn("used", token * _rate(steps))
         totals = used.agg(*[F.sum(F.col("used") * p[k]).alias(f"t{k}") for k in range(n)]).first()
         missing = wanted - np.array([x or 0.0 for x in totals])
         if np.abs(missing).max() <= TOLERANCE * max(wanted.sum(), 1.0):
             break
+        if len(steps) == STEPS:
+            _LOG.warning("Token targets %s are missed by %s", wanted.round().tolist(), missing.round().tolist())
+            break
         steps.append(scale @ missing)
     return _rate(steps)
 
