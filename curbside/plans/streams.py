@@ -24,7 +24,7 @@ from curbside.sources.topics import Topic, publish, read_batch, read_stream
 from curbside.streaming import alerts as alert_streams
 from curbside.streaming import archive as archive_streams
 from curbside.streaming import report as report_streams
-from curbside.streaming import silence, unmailed
+from curbside.streaming import silence, tickets, unmailed
 from curbside.streaming.pipeline import PipelineConfig, run_pipeline
 
 # Topic names of the deployed system.
@@ -206,7 +206,6 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch(spark, target).select("key", "value")
 
 
-
 def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than six hours per drone, watched on the message stream; ``back_at`` is null while one lasts."""
     run = new_run_dir(spark, "silent-drones")
@@ -214,6 +213,13 @@ def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence.current_silences(spark, f"{run}/changes")
 
 
+def daily_tickets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ticket per car and day, kept by a streaming job however often drones report the car."""
+    run = new_run_dir(spark, "daily-tickets")
+    _await(tickets.watch_tickets(read_stream(spark, message_topic(spark, data_dir)), f"{run}/changes", f"{run}/checkpoint"))
+    return tickets.current_tickets(spark, f"{run}/changes")
+
+
 MAIL_SCHEMA = "mail_id long, topic string, partition int, offset long, attempted_at timestamp_ntz, status string"
 
 

@@ -1,4 +1,4 @@
-"""Silent drones and unmailed alerts, watched on streams that are stopped and go on, with late records."""
+"""Silent drones, unmailed alerts and tickets, watched on streams that are stopped and go on, with late records."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.plans import streams as plans
+from curbside.functions.wire import parse_messages
 from curbside.sources.topics import Topic, read_stream
-from curbside.streaming import silence, unmailed
+from curbside.streaming import silence, tickets, unmailed
 from tests.conftest import as_bag
 
 
@@ -111,3 +112,44 @@ def test_mails_that_are_logged_late(spark, odd_dir, tmp_path):
         seen = alerts.where(F.pmod("offset", F.lit(3)) <= part).select("topic", "partition", "offset", "ingest_ts", "value").collect()
         expected = plain_unmailed(seen, spark.read.parquet(log).collect(), 15)
         assert as_bag(tuple(r) for r in unmailed.current_unmailed(spark, changes).collect()) == as_bag(expected)
+
+
+def plain_tickets(messages):
+    """First and last message per car and day of parsed messages."""
+    cars = defaultdict(list)
+    for m in messages:
+        time = re.fullmatch(r"\d{4}/\d\d/\d\d \d\d:\d\d:\d\d", m.timestamp or "")
+        if time and m.drone_id not in (None, -1) and m.violation_code not in (None, -1, 100) and m.plateId and m.plateState is not None:
+            at = datetime.strptime(m.timestamp, "%Y/%m/%d %H:%M:%S")
+            order = (at, m.drone_id, m.violation_code, *[(v is not None, v or 0.0) for v in (m.lat, m.long)])
+            cars[m.plateState, m.plateId, at.date()].append((order, at, m.drone_id, m.violation_code, m.lat, m.long))
+    for car, found in cars.items():
+        yield *car, *min(found)[1:], max(f[1] for f in found)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_daily_tickets(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    expected = list(plain_tickets(parse_messages(table(spark, folder, "drone_feed")).collect()))
+    assert as_bag(tuple(r) for r in plans.daily_tickets_stream(spark, folder).collect()) == as_bag(expected) and expected
+
+
+def test_tickets_while_messages_arrive(spark, tmp_path):
+    topic, changes = Topic.files("DroneStream", str(tmp_path / "topic")), str(tmp_path / "changes")
+
+    def found(drone, minute, code=5, plate="A 1", state="NY"):
+        return payload(drone, minute, violation_code=code, plateState=state, plateId=plate, lat=1.0)
+
+    def arrive(*values):
+        # Each call is a job of its own that goes on from the checkpoint.
+        spark.createDataFrame([(v,) for v in values], "value string").write.mode("append").parquet(topic.path)
+        tickets.watch_tickets(read_stream(spark, topic), changes, str(tmp_path / "checkpoint")).awaitTermination()
+        rows = tickets.current_tickets(spark, changes).collect()
+        return sorted((r.plate_state, r.day.day, r.first_at.hour, r.drone_id, r.violation_code, r.last_at.hour) for r in rows)
+
+    assert arrive(found(2, 300), found(1, 360, 7)) == [("NY", 1, 5, 2, 5, 6)]
+    # Late, repeated and simultaneous messages.
+    assert arrive(found(9, 240, 8), found(3, 240), found(3, 240), found(2, 300)) == [("NY", 1, 4, 3, 5, 6)]
+    assert arrive(found(1, 1440), found(1, 1500, state="NJ")) == [("NJ", 2, 1, 1, 5, 1), ("NY", 1, 4, 3, 5, 6), ("NY", 2, 0, 1, 5, 0)]
+    ignored = [found(-1, 0), found(1, 0, 100), found(1, 0, -1), found(1, 0, plate=""), found(1, 0, state=None), found(1, 0).replace("2026/", "2026-"), "{"]
+    assert len(arrive(*ignored)) == 3
