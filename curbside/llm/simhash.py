Near-duplicate texts: compare only fingerprints with near part counts

Symptom: op6_simhash spent a third of its task time comparing fingerprints, and that share grows with the square of the documents.
Evidence: On 0.51 GB the comparing stage took 50 task seconds. Tiles mixed so many part counts that almost none could be skipped, and np.nonzero on two dimensions took over half of each comparison.
Fix: Fingerprints are grouped by the counts of their 16-bit parts, so that only groups near enough are compared. Matches are looked up in the flat array, and blocks hold four times as many fingerprints, so fewer copies are shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 634 -> 395 s, shuffle 0.10 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 17059 -> 3196 s, shuffle 6.91 -> 2.22 GB, spill 3.42 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 0.6 GB of input CPU 553 -> 319 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -2,8 +2,9 @@
 
 Every distinct fingerprint is compared with every other that could be near enough. Fingerprints
 are gathered in blocks of equal population count (number of one bits), since two fingerprints differ in at
-least as many bits as their counts do; blocks too far apart never meet. Inside a pair of blocks, numpy
-compares tile with tile and skips tiles whose counts, taken for each 16-bit part, are too far apart.
+least as many bits as their counts do; blocks too far apart never meet. Inside a pair of blocks, the same
+holds for the counts of each 16-bit part: numpy compares, tile by tile, only fingerprints whose part counts
+are near enough.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from curbside.operators.components import connected_components
 SHINGLE_WORDS = 4
 MOST_BITS = 4
 HASH_SEED = 42
-# Fingerprints per block, and per tile within a block.
-BLOCK = 8_192
-TILE = 512
+# Fingerprints per block, and per side of a square tile within a pair of blocks.
+BLOCK = 32_768
+TILE = 256
 
 
 def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -55,14 +56,31 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(prints)], ["key", "print"])
 
 
-def _part_counts(prints: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(prints.view(np.uint16).reshape(-1, 4)).astype(np.int8)
+def _by_part_counts(prints: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct counts of one bits in the four 16-bit parts, and the places of the fingerprints with each."""
+    counts = np.bitwise_count(prints.view(np.uint16).reshape(-1, 4)).astype(np.int8)
+    order = np.lexsort(counts.T)
+    counts = counts[order]
+    starts = np.flatnonzero((counts[1:] != counts[:-1]).any(1)) + 1
+    return counts[np.append(0, starts)], np.split(order, starts)
 
 
-def _ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and largest count of each part in each tile."""
-    at = np.arange(0, len(counts), TILE)
-    return np.minimum.reduceat(counts, at), np.maximum.reduceat(counts, at)
+def tiles(left: np.ndarray, right: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``left`` and ``right`` to compare each with each: all pairs whose part counts allow them to be near.
+
+    The left side of a tile has equal part counts; if it is short, the right side is longer.
+    """
+    right_counts, right_places = _by_part_counts(right)
+    for counts, rows in zip(*_by_part_counts(left)):
+        near = np.flatnonzero(np.abs(right_counts - counts).sum(1) <= most_bits)
+        if not len(near):
+            continue
+        columns = np.concatenate([right_places[k] for k in near])
+        for i in range(0, len(rows), TILE):
+            some = rows[i : i + TILE]
+            width = TILE * TILE // len(some)
+            for j in range(0, len(columns), width):
+                yield some, columns[j : j + width]
 
 
 def near_links(left: np.ndarray, right: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,19 +88,13 @@ def near_links(left: np.ndarray, right: np.ndarray, most_bits: int) -> tuple[np.
 
     Of a group of near fingerprints, one link each is returned, not all its pairs.
     """
-    sides = []
-    for prints in (left, right):
-        counts = _part_counts(prints)
-        order = np.lexsort(counts.T)
-        sides.append((prints[order], *_ranges(counts[order])))
-    (x, x_low, x_high), (y, y_low, y_high) = sides
-    gaps = np.maximum(0, np.maximum(x_low[:, None] - y_high[None], y_low[None] - x_high[:, None])).sum(2)
-    parent = np.arange(len(x) + len(y))
-    for i, j in zip(*np.nonzero(gaps <= most_bits)):
-        a, b = x[i * TILE : (i + 1) * TILE], y[j * TILE : (j + 1) * TILE]
-        rows, columns = np.nonzero(np.bitwise_count(a[:, None] ^ b[None]) <= most_bits)
-        join_groups(parent, rows + i * TILE, columns + j * TILE + len(x))
-    both = np.concatenate([x, y])
+    parent = np.arange(len(left) + len(right))
+    for rows, columns in tiles(left, right, most_bits):
+        near = np.bitwise_count(left[rows, None] ^ right[columns]) <= most_bits
+        # Searching the flat array is several times faster than np.nonzero on two dimensions.
+        i, j = np.divmod(np.flatnonzero(near), len(columns))
+        join_groups(parent, rows[i], columns[j] + len(left))
+    both = np.concatenate([left, right])
     linked = both != both[parent]
     return both[linked], both[parent][linked]
 
@@ -116,7 +128,7 @@ def linked_prints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
                 a, b = near_links(*[v.values.to_numpy().view(np.uint64) for v in (x, y)], most_bits)
                 yield pa.RecordBatch.from_pydict({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    spread = pairs.select("left", "prints").repartition(max(1, -(-n_pairs // 4)))
+    spread = pairs.select("left", "prints").repartition(max(1, -(-n_pairs // 2)))
     return map_batches(spread, compare, "a long, b long")
 
 

@@ -128,6 +128,22 @@ def test_near_links_equal_brute_force():
     assert (np.bitwise_count(a ^ b) <= 8).all()
 
 
+def test_only_prints_with_near_part_counts_are_compared(monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 4)
+    rng = np.random.default_rng(3)
+    left, right = rng.integers(0, 1 << 63, (2, 400), dtype=np.uint64)
+    right[:60] = left[0] ^ np.uint64(1 << 20)  # many with equal counts fill more than one tile
+    counts = [np.bitwise_count(p.view(np.uint16).reshape(-1, 4)).astype(int) for p in (left, right)]
+    wanted = np.abs(counts[0][:, None] - counts[1][None]).sum(2) <= 4
+    compared = np.zeros((400, 400), int)
+    for rows, columns in simhash.tiles(left, right, 4):
+        assert len(rows) * len(columns) <= 16
+        compared[np.ix_(rows, columns)] += 1
+    assert (compared == wanted).all()
+    far = [np.array([n], np.uint64) for n in (0, 2**64 - 1)]
+    assert not list(simhash.tiles(*far, 4))
+
+
 def test_quality_rules(spark):
     rng = random.Random(4)
     texts = [words(rng, 80, "ab") + "\n" + words(rng, 5) for _ in range(20)]
