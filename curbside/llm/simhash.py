Near-duplicate texts: hash shingles in one chain of built-ins

Symptom: op6_simhash spent most of its CPU time making fingerprints, in Python.
Evidence: On 0.51 GB the fingerprint stage took 104 task seconds. Cutting each shingle from the text in a Python loop, with lists of offsets and hashes, cost over a quarter of the time per text and, for a long text of short words, 41 bytes of memory per byte of text.
Fix: Words are zipped into shingles, joined and hashed by chained built-ins that write straight into the array of hashes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 634 -> 395 s, shuffle 0.10 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 17059 -> 3196 s, shuffle 6.91 -> 2.22 GB, spill 3.42 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 0.6 GB of input CPU 553 -> 319 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -10,6 +10,7 @@ are near enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,10 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
     words = (text or "").encode("utf-8").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    n = max(1, len(words) - words_per_shingle + 1)
-    spans = zip(starts[:n].tolist(), ends[-n:].tolist())
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in spans], "<u8")
+    shingles = zip(*[words[i:] for i in range(words_per_shingle)]) if len(words) > words_per_shingle else [words]
+    # Chained built-ins spend less time per shingle than a Python loop that cuts each from the text.
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    n = len(hashes)
     ones = np.zeros(64, np.int64)
     for k in range(0, n, 1 << 16):
         ones += np.unpackbits(hashes[k : k + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)

@@ -6,9 +6,11 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from curbside.llm import bpe, language_id, mixing, quality_rules, repeated_text, simhash, site_quality
@@ -118,6 +120,28 @@ def test_simhash_groups(spark):
     assert simhash.one_per_group(nameless).count() == 1
 
 
+def test_fingerprint_takes_the_majority_of_shingle_hashes():
+    rng = random.Random(6)
+    texts = [None, "", " \t", "A", "a b c", "a b c d", "a\x0bb\x0cc\td\nE", "\x1c \x85 É é ß", words(rng, 500), "one two " * 40_000]
+    for text in texts:
+        for length in (1, 4):
+            parts = (text or "").encode().lower().split()
+            n = max(1, len(parts) - length + 1) if parts else 0
+            hashes = collections.Counter(xxhash.xxh64_intdigest(b" ".join(parts[i : i + length]), simhash.HASH_SEED) for i in range(n))
+            ones = [sum(times for value, times in hashes.items() if value >> bit & 1) for bit in range(64)]
+            assert simhash.fingerprint(text, length) == sum(1 << bit for bit in range(64) if 2 * ones[bit] > n)
+
+
+def test_fingerprint_needs_little_memory_per_word():
+    text = "one two three " * 100_000
+    tracemalloc.start()
+    try:
+        simhash.fingerprint(text)
+        assert tracemalloc.get_traced_memory()[1] < 30 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_links_equal_brute_force():
     rng = np.random.default_rng(2)
     seeds = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
