@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.text import parse_event_time
@@ -52,11 +52,15 @@ def _total_bytes(spark: SparkSession, folder: str) -> int:
     return spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0] or 0
 
 
-def _contents(messages: DataFrame) -> tuple:
+def _checksums(columns: list[str]) -> list[Column]:
     """Number of rows and two order-free checksums over all columns, nulls told apart from text."""
-    nulls = F.array(*[F.col(c).isNull() for c in messages.columns])
-    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *messages.columns).cast("decimal(38,0)")) for seed in (1, 2)]
-    return tuple(messages.agg(F.count(F.lit(1)), *sums).first())
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("n_rows"), *sums]
+
+
+def _contents(messages: DataFrame) -> dict:
+    return messages.agg(*_checksums(messages.columns)).first().asDict()
 
 
 def compact_archive(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> str:
@@ -75,14 +79,17 @@ def compact_archive(spark: SparkSession, path: str, target_bytes: int = TARGET_B
     while True:
         number += 1
         copy = f"{path}-compacted/copy={number}"
+        # The old files are summed up while they are copied, which saves reading them again for the check.
+        old = Observation()
+        observed = messages.observe(old, *_checksums(messages.columns))
         # Whole input splits are put together, so no message is shuffled.
-        messages.coalesce(n_files).write.parquet(copy)
+        observed.coalesce(n_files).write.parquet(copy)
         # Large files compress better; write again if that leaves them far too small.
         wanted = max(1, math.ceil(_total_bytes(spark, copy) / target_bytes))
         if n_files <= 2 * wanted:
             break
         n_files = wanted
-    if _contents(scan_archive(spark, copy)) != _contents(messages):
+    if _contents(scan_archive(spark, copy)) != old.get:
         raise RuntimeError(f"{copy} does not hold the rows of {source}; {source} stays in use")
     create_marker(spark, f"{copy}/{_IN_USE}")
     return current_archive(spark, path)
